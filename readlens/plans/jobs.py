@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from readlens.config import DEFAULT
 from readlens.operators import accounts as acc
-from readlens.operators import audits, engagement, metrics, rankings, raw
+from readlens.operators import audits, engagement, identity, metrics, rankings, raw, sketches
 from readlens.operators.cleaning import (
     CLEAN_COLUMNS,
     classify_rows,
@@ -355,3 +355,50 @@ def profile_reconciliation_job(spark: SparkSession, base_dir: str) -> DataFrame:
         "kept_clean",
         "kept_raw",
     )
+
+
+# --- approximate and graph views -------------------------------------------------------------
+
+
+def approx_monthly_readers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_monthly_readers(cleaned(spark, base_dir))
+
+
+def approx_account_readers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    clean = cleaned(spark, base_dir)
+    return sketches.approx_account_readers(clean, accounts(spark, base_dir, clean))
+
+
+def approx_report_readers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_report_readers(cleaned(spark, base_dir))
+
+
+def approx_reader_open_quantiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_reader_open_quantiles(rankings.reader_list(cleaned(spark, base_dir)))
+
+
+def approx_top_reports_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.heavy_report_titles(cleaned(spark, base_dir))
+
+
+def linked_exports_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return identity.linked_exports(cleaned(spark, base_dir), valid_exports(spark, base_dir))
+
+
+def reader_identity_clusters_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return identity.reader_identity_clusters(cleaned(spark, base_dir))
+
+
+def report_table_writes_job(
+    spark: SparkSession, base_dir: str, folder: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """Write the seven clean-profile report tables of every valid export; return rows written."""
+    from readlens.plans.report import account_report, write_report_tables
+
+    folder = folder or run_dir(spark, "report_tables")
+    path = run_dir(spark, "report_clean_events")
+    write_by_export(cleaned(spark, base_dir), path)
+    clean = read_by_export(spark, path, CLEAN_SCHEMA)
+    fls = files(spark, base_dir)
+    report = account_report(clean, classified(spark, base_dir), check_headers(fls), ok_exports(fls))
+    return write_report_tables(report, folder, fmt)
