@@ -85,3 +85,32 @@ def read_by_export(
     else:
         df = reader.parquet(path)
     return df
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def replace_partitions(rows: DataFrame, table: str, partition_cols: list[str], staging_root: str) -> None:
+    """Make ``rows`` the whole content of every ``table`` partition they touch.
+
+    ``rows`` may be computed from ``table`` itself, so they are first written
+    to a fresh staging folder; a dynamic-partition overwrite then swaps in
+    exactly the touched partitions and leaves all others as they are. Running
+    it twice with the same rows gives the same table.
+    """
+    spark = rows.sparkSession
+    stage = os.path.join(staging_root, uuid.uuid4().hex)
+    rows.write.parquet(stage)
+    staged = spark.read.parquet(stage)
+    (
+        staged.repartition(*partition_cols)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_cols)
+        .parquet(table)
+    )
