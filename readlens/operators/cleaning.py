@@ -108,8 +108,18 @@ def tag_rows(rows: DataFrame, cfg: CleanConfig = DEFAULT) -> DataFrame:
     )
 
 
+def key_hash() -> Column:
+    """A 64-bit hash of the dedup key, placed first in the window key.
+
+    Rows are still grouped by the exact key columns; leading with the hash
+    lets the shuffle's sort compare one long for almost every pair of rows
+    instead of several long strings.
+    """
+    return F.xxhash64(*DEDUP_KEY)
+
+
 def dedup_window() -> Window:
-    return Window.partitionBy(*DEDUP_KEY).orderBy("row_no")
+    return Window.partitionBy(key_hash(), *DEDUP_KEY).orderBy("row_no")
 
 
 def dedup_first(tagged: DataFrame) -> DataFrame:
@@ -124,7 +134,7 @@ def mark_duplicates(tagged: DataFrame) -> DataFrame:
     Rows dropped earlier keep a null ``kept_row_no``; a survivor whose
     ``row_no`` differs from ``kept_row_no`` is a duplicate.
     """
-    key_window = Window.partitionBy(*DEDUP_KEY)
+    key_window = Window.partitionBy(key_hash(), *DEDUP_KEY)
     survivors = (
         tagged.where(F.col("drop_reason").isNull())
         .withColumn("kept_row_no", F.min("row_no").over(key_window))

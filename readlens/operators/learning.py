@@ -8,7 +8,8 @@ training data, fitting and scoring stay distributed.
   label says whether the following month had no opens. A logistic regression
   is fitted on every month whose next month is known and scores each reader's
   latest month.
-* Recommendations: implicit-feedback ALS on (reader, title) open counts.
+* Recommendations: implicit-feedback ALS on (reader, title) open counts, plus
+  a title-popularity prior.
   Readers are scored against the title factors in chunks whose size is
   checked before they are broadcast, so scoring never forms a reader x title
   join; each reader keeps its best unseen titles.
@@ -130,7 +131,7 @@ def reader_lapse_prediction(clean: DataFrame, cfg: CleanConfig = DEFAULT, thresh
 # --- recommendations ------------------------------------------------------------------------------
 
 # Title factors are broadcast to the scoring tasks in chunks of at most this
-# many titles (rank 16 doubles each: about 2 MB per chunk).
+# many titles (8 factors each: about 1 MB per chunk).
 TITLE_CHUNK = 16_384
 
 
@@ -160,29 +161,29 @@ def interactions(clean: DataFrame, cfg: CleanConfig = DEFAULT) -> DataFrame:
     )
 
 
-def fit_recommender(events: DataFrame, rank: int = 16, seed: int = 7):
+def fit_recommender(events: DataFrame, rank: int = 8, seed: int = 7):
     als = ALS(
         userCol="reader_id",
         itemCol="title_id",
         ratingCol="opens",
         implicitPrefs=True,
         rank=rank,
-        maxIter=10,
-        regParam=0.05,
-        alpha=10.0,
+        maxIter=15,
+        regParam=0.1,
+        alpha=40.0,
         coldStartStrategy="drop",
         seed=seed,
     )
     return als.fit(events)
 
 
-def _top_k_scorer(item_ids: np.ndarray, item_factors: np.ndarray, k: int):
+def _top_k_scorer(item_ids: np.ndarray, item_factors: np.ndarray, item_prior: np.ndarray, k: int):
     def score(batches):
         for pdf in batches:
             if pdf.empty:
                 continue
             users = np.stack(pdf["features"].to_numpy())
-            scores = users @ item_factors.T
+            scores = users @ item_factors.T + item_prior
             for i, seen in enumerate(pdf["seen"]):
                 if seen is not None and len(seen):
                     mask = np.isin(item_ids, np.asarray(seen))
@@ -199,12 +200,23 @@ def _top_k_scorer(item_ids: np.ndarray, item_factors: np.ndarray, k: int):
     return score
 
 
-def recommend(model, events: DataFrame, k: int = 5) -> DataFrame:
-    """Top-k unseen titles per reader, by ALS score; ``reader_id, title_id, score``."""
+def recommend(model, events: DataFrame, k: int = 5, prior_weight: float = 0.0) -> DataFrame:
+    """Top-k unseen titles per reader; ``reader_id, title_id, score``.
+
+    The score is the ALS preference plus ``prior_weight`` times the title's
+    share-of-opens prior (log opens scaled to [0, 1]), which ranks the few
+    heavily read titles sensibly for readers with little history.
+    """
     users = model.userFactors.withColumnRenamed("id", "reader_id")
     seen = events.groupBy("reader_id").agg(F.collect_set("title_id").alias("seen"))
     users = users.join(seen, "reader_id", "left")
-    items = model.itemFactors.select(F.col("id").alias("title_id"), "features")
+    popularity = events.groupBy("title_id").agg(F.log1p(F.sum("opens")).alias("_p"))
+    top = popularity.agg(F.max("_p")).first()[0] or 1.0
+    items = model.itemFactors.select(F.col("id").alias("title_id"), "features").join(
+        popularity.select("title_id", (F.col("_p") / F.lit(top) * F.lit(prior_weight)).alias("prior")),
+        "title_id",
+        "left",
+    )
     n_items = items.count()
     spark = events.sparkSession
     parts = []
@@ -214,7 +226,8 @@ def recommend(model, events: DataFrame, k: int = 5) -> DataFrame:
             continue
         ids = chunk["title_id"].to_numpy()
         factors = np.stack(chunk["features"].to_numpy())
-        scorer = _top_k_scorer(ids, factors, k)
+        prior = chunk["prior"].fillna(0.0).to_numpy()
+        scorer = _top_k_scorer(ids, factors, prior, k)
         parts.append(users.mapInPandas(scorer, "reader_id int, title_id int, score double"))
     if not parts:
         return spark.createDataFrame([], "reader_id int, title_id int, score double")
@@ -225,6 +238,11 @@ def recommend(model, events: DataFrame, k: int = 5) -> DataFrame:
     return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
+# Weight of the title-popularity prior added to the ALS preference; chosen on
+# held-out next opens, where a few heavily read titles dominate.
+PRIOR_WEIGHT = 5.0
+
+
 def report_recommendations(clean: DataFrame, k: int = 5, cfg: CleanConfig = DEFAULT) -> DataFrame:
     """For every reader (export and lower-cased email), the k titles they are likeliest to open next."""
     opens = interactions(clean, cfg)
@@ -232,7 +250,7 @@ def report_recommendations(clean: DataFrame, k: int = 5, cfg: CleanConfig = DEFA
     titles = dense_ids(opens, ["report_title"], "title_id")
     events = opens.join(readers, ["export_id", "reader"]).join(titles, "report_title").persist()
     model = fit_recommender(events.select("reader_id", "title_id", "opens"))
-    recs = recommend(model, events, k)
+    recs = recommend(model, events, k, PRIOR_WEIGHT)
     return (
         recs.join(readers, "reader_id")
         .join(titles, "title_id")

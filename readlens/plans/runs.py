@@ -19,7 +19,7 @@ from readlens.operators import accounts as acc
 from readlens.operators import audits, metrics, rankings, raw
 from readlens.operators.cleaning import CLEAN_COLUMNS, classify_rows, clean_rows
 from readlens.plans import ingest, jobs
-from readlens.plans.storage import run_dir
+from readlens.plans.storage import read_by_export, run_dir, write_by_export
 from readlens.sources import tables
 from readlens.sources.headers import check_headers
 from readlens.sources.uploads import upload_headers
@@ -76,9 +76,12 @@ def web_report_runs(spark: SparkSession, base_dir: str, out_dir: str | None = No
     ``out_dir/<table>/report_name=<name>/`` (a fresh folder when not given).
     """
     runs = distinct_runs(tables.report_runs(spark, base_dir), "web")
+    folder = out_dir or run_dir(spark, "web_report_runs")
     clean, valid = _clean_sources(spark, base_dir)
     requested = runs.select("export_id").distinct()
-    clean = clean.join(requested, "export_id", "left_semi")
+    # Every report table reads the requested exports' cleaned rows: clean them once.
+    write_by_export(clean.join(requested, "export_id", "left_semi"), os.path.join(folder, "clean_events"))
+    clean = read_by_export(spark, os.path.join(folder, "clean_events"), jobs.CLEAN_SCHEMA).select(*CLEAN_COLUMNS)
     valid = valid.join(requested, "export_id", "left_semi")
     kpis = metrics.kpi_summary(clean, valid)
     pages = rankings.reader_page_count(rankings.reader_list(clean), valid)
@@ -106,7 +109,6 @@ def web_report_runs(spark: SparkSession, base_dir: str, out_dir: str | None = No
     out = out.withColumn("report_name", report_name(F.col("account"))).select(
         "run_id", "export_id", "status", "account", "report_name", *RUN_KPIS, "n_readers", "total_pages"
     )
-    folder = out_dir or run_dir(spark, "web_report_runs")
     out.write.parquet(os.path.join(folder, "runs"))
     served = spark.read.parquet(os.path.join(folder, "runs"))
     _write_web_reports(spark, base_dir, clean, valid, served, folder)
@@ -191,8 +193,12 @@ def _raw_sources(spark: SparkSession, base_dir: str) -> DataFrame:
 def cli_report_runs(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Serve every command-line request with the raw profile, or mark it failed."""
     runs = distinct_runs(tables.report_runs(spark, base_dir), "cli")
+    folder = out_dir or run_dir(spark, "cli_report_runs")
     requested = runs.select("export_id").distinct()
-    rows = _raw_sources(spark, base_dir).join(requested, "export_id", "left_semi")
+    # Every report table reads the requested exports' raw rows: build them once.
+    raw_path = os.path.join(folder, "raw_events")
+    write_by_export(_raw_sources(spark, base_dir).join(requested, "export_id", "left_semi"), raw_path)
+    rows = read_by_export(spark, raw_path, jobs.CLEAN_SCHEMA).select(*CLEAN_COLUMNS)
     kpis = raw.kpi_summary_raw(rows).withColumn("_ok", F.lit(True))
     joined = runs.join(kpis, "export_id", "left")
     ok = F.col("_ok").isNotNull()
@@ -206,7 +212,6 @@ def cli_report_runs(spark: SparkSession, base_dir: str, out_dir: str | None = No
         F.coalesce(F.col("output_path"), default_path).alias("report_path"),
         *[F.when(ok, F.col(c)).alias(c) for c in RUN_KPIS],
     )
-    folder = out_dir or run_dir(spark, "cli_report_runs")
     out.write.parquet(os.path.join(folder, "runs"))
     out = spark.read.parquet(os.path.join(folder, "runs"))
     paths = out.where(F.col("status") == "ok").select("export_id", "report_path").distinct()

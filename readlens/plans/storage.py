@@ -95,20 +95,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def replace_partitions(rows: DataFrame, table: str, partition_cols: list[str], staging_root: str) -> None:
+def replace_partitions(
+    rows: DataFrame, table: str, partition_cols: list[str], staging_root: str, reads_target: bool = True
+) -> None:
     """Make ``rows`` the whole content of every ``table`` partition they touch.
 
-    ``rows`` may be computed from ``table`` itself, so they are first written
-    to a fresh staging folder; a dynamic-partition overwrite then swaps in
+    When ``rows`` are computed from ``table`` itself (``reads_target``), they
+    are first written to a fresh staging folder, because a query may not
+    overwrite what it reads. A dynamic-partition overwrite then swaps in
     exactly the touched partitions and leaves all others as they are. Running
     it twice with the same rows gives the same table.
     """
     spark = rows.sparkSession
-    stage = os.path.join(staging_root, uuid.uuid4().hex)
-    rows.write.parquet(stage)
-    staged = spark.read.parquet(stage)
+    if reads_target:
+        stage = os.path.join(staging_root, uuid.uuid4().hex)
+        rows.write.parquet(stage)
+        rows = spark.read.parquet(stage)
     (
-        staged.repartition(*partition_cols)
+        rows.repartition(*partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)

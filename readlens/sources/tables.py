@@ -27,8 +27,23 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A large table is split into many scan tasks and is returned unchanged; a
+    small file with a single row group is read by one task, so its rows are
+    hash-partitioned on their unique ``(export_id, row_no)`` to let every core
+    work on the cleaning steps. (A round-robin repartition would first sort
+    every row to stay deterministic on retry.)
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, "export_id", "row_no")
+    return df
+
+
 def read_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, READ_EVENTS)
+    return spread(read_table(spark, base_dir, READ_EVENTS))
 
 
 def export_files(spark: SparkSession, base_dir: str) -> DataFrame:

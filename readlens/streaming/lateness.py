@@ -95,7 +95,7 @@ class DailyOpens:
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         )
         staging = os.path.join(self.root, "_staging")
-        replace_partitions(counts, os.path.join(self.root, "counts"), ["batch_id"], staging)
+        replace_partitions(counts, os.path.join(self.root, "counts"), ["batch_id"], staging, reads_target=False)
 
         summary = per_time.agg(F.max("loaded_at").alias("l")).collect()[0]
         new_last = summary["l"]
@@ -114,7 +114,7 @@ class DailyOpens:
                 b = _max(b, _max(before, at))
             new_state = (new_last, b, a)
         state = self.spark.createDataFrame([(*new_state, batch_id)], STATE_SCHEMA)
-        replace_partitions(state, os.path.join(self.root, "state"), ["batch_id"], staging)
+        replace_partitions(state, os.path.join(self.root, "state"), ["batch_id"], staging, reads_target=False)
         eligible.unpersist()
 
     def result(self) -> DataFrame:
