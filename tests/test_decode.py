@@ -101,3 +101,15 @@ def test_missing_columns_and_ambiguous_header_are_rejected(spark):
     got = {r["upload_id"]: (r["reason"], r["missing"]) for r in rejects.collect()}
     assert got == {1: ("missing", ["Authors", "Leaf product"]), 2: ("ambiguous", [])}
     assert rows.count() == 0
+
+
+def test_folder_of_files_reads_like_uploads(spark, tmp_path):
+    (tmp_path / "Analytics_A+B Co.v2.csv").write_text(GOLDEN_CSV)
+    (tmp_path / "Analytics_Northwind.xlsx").write_bytes(_golden_as_workbook())
+    from readlens.sources.files import scan_exports
+
+    rows, rejects = scan_exports(spark, [str(tmp_path)])
+    assert rejects.count() == 0
+    names = {r[0].rsplit("/", 1)[1] for r in rows.select("export_id").distinct().collect()}
+    assert names == {"Analytics_A+B Co.v2.csv", "Analytics_Northwind.xlsx"}
+    assert rows.count() == 17 + 16
