@@ -27,8 +27,11 @@ def _alias_map() -> Column:
 
 def bound_names(header: Column) -> Column:
     """The header after trimming and alias renaming, cell by cell (same length)."""
+    return _bind(F.transform(header, lambda c: ws_trim(c)))
+
+
+def _bind(trimmed: Column) -> Column:
     aliases = _alias_map()
-    trimmed = F.transform(header, lambda c: ws_trim(c))
 
     def bind(t: Column) -> Column:
         target = F.try_element_at(aliases, F.lower(t))
@@ -38,14 +41,6 @@ def bound_names(header: Column) -> Column:
     return F.transform(trimmed, bind)
 
 
-def renamed_cells(header: Column) -> Column:
-    """Trimmed cells that were renamed to a canonical name, in header order."""
-    trimmed = F.transform(header, lambda c: ws_trim(c))
-    bound = bound_names(header)
-    pairs = F.arrays_zip(trimmed.alias("t"), bound.alias("b"))
-    return F.transform(F.filter(pairs, lambda p: p["t"] != p["b"]), lambda p: p["t"])
-
-
 def missing_names(bound: Column) -> Column:
     """Required canonical names absent from the bound header, in canonical order."""
     required = F.array(*[F.lit(c) for c in REQUIRED])
@@ -59,9 +54,8 @@ def is_ambiguous(bound: Column) -> Column:
     return F.size(hits) != F.size(F.array_distinct(hits))
 
 
-def header_status(header: Column) -> Column:
-    """``'missing'``, ``'ambiguous'`` or ``'ok'`` for one header."""
-    bound = bound_names(header)
+def status_of(bound: Column) -> Column:
+    """``'missing'``, ``'ambiguous'`` or ``'ok'`` of an already bound header."""
     return (
         F.when(F.size(missing_names(bound)) > 0, F.lit(MISSING))
         .when(is_ambiguous(bound), F.lit(AMBIGUOUS))
@@ -69,23 +63,37 @@ def header_status(header: Column) -> Column:
     )
 
 
+def header_status(header: Column) -> Column:
+    """``'missing'``, ``'ambiguous'`` or ``'ok'`` for one header."""
+    return status_of(bound_names(header))
+
+
+def bind_headers(files: DataFrame) -> DataFrame:
+    """``export_id, trimmed, bound`` per export, each array computed once in its own projection."""
+    trimmed = files.select("export_id", F.transform("header", lambda c: ws_trim(c)).alias("trimmed"))
+    return trimmed.select("export_id", "trimmed", _bind(F.col("trimmed")).alias("bound"))
+
+
 def check_headers(files: DataFrame) -> DataFrame:
     """Validate each export's header.
 
     Returns ``export_id, status, renamed, missing`` with one row per input row.
     """
-    bound = bound_names(F.col("header"))
-    return files.select(
+    bound = bind_headers(files)
+    pairs = F.arrays_zip(F.col("trimmed").alias("t"), F.col("bound").alias("b"))
+    renamed = F.transform(F.filter(pairs, lambda p: p["t"] != p["b"]), lambda p: p["t"])
+    return bound.select(
         "export_id",
-        header_status(F.col("header")).alias("status"),
-        renamed_cells(F.col("header")).alias("renamed"),
-        missing_names(bound).alias("missing"),
+        status_of(F.col("bound")).alias("status"),
+        renamed.alias("renamed"),
+        missing_names(F.col("bound")).alias("missing"),
     )
 
 
 def ok_exports(files: DataFrame) -> DataFrame:
     """``export_id`` of every export whose header validates."""
-    return files.where(header_status(F.col("header")) == OK).select("export_id")
+    bound = bind_headers(files)
+    return bound.where(status_of(F.col("bound")) == OK).select("export_id")
 
 
 def header_layouts(files: DataFrame) -> DataFrame:
