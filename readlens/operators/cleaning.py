@@ -132,15 +132,19 @@ def mark_duplicates(tagged: DataFrame) -> DataFrame:
     """Add ``kept_row_no`` and ``kept_source`` (the surviving row of its dedup key) to rows reaching step 7.
 
     Rows dropped earlier keep a null ``kept_row_no``; a survivor whose
-    ``row_no`` differs from ``kept_row_no`` is a duplicate.
+    ``row_no`` differs from ``kept_row_no`` is a duplicate. The surviving row
+    of each key comes from an aggregate that combines map-side, joined back on
+    the key (never null for rows reaching this step), so a key repeated very
+    many times is reduced before the shuffle and adaptive execution can split
+    its join partition.
     """
-    key_window = Window.partitionBy(key_hash(), *DEDUP_KEY)
-    survivors = (
-        tagged.where(F.col("drop_reason").isNull())
-        .withColumn("kept_row_no", F.min("row_no").over(key_window))
-        .withColumn("kept_source", F.min_by("event_source", "row_no").over(key_window))
+    survivors = tagged.where(F.col("drop_reason").isNull()).withColumn("_h", key_hash())
+    kept = survivors.groupBy("_h", *DEDUP_KEY).agg(
+        F.min("row_no").alias("kept_row_no"),
+        F.min_by("event_source", "row_no").alias("kept_source"),
     )
-    survivors = survivors.withColumn(
+    marked = survivors.join(kept, ["_h", *DEDUP_KEY]).drop("_h")
+    marked = marked.withColumn(
         "drop_reason", F.when(F.col("row_no") != F.col("kept_row_no"), F.lit(DUPLICATE))
     )
     dropped = (
@@ -148,7 +152,7 @@ def mark_duplicates(tagged: DataFrame) -> DataFrame:
         .withColumn("kept_row_no", F.lit(None).cast("bigint"))
         .withColumn("kept_source", F.lit(None).cast("string"))
     )
-    return survivors.unionByName(dropped)
+    return marked.unionByName(dropped)
 
 
 def restrict_to_ok(rows: DataFrame, files: DataFrame) -> DataFrame:
