@@ -134,7 +134,8 @@ def _write_web_reports(
         df.join(names, "export_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "report_name"
         ).parquet(os.path.join(folder, name))
-    served.where(F.col("status") != "ok").select("run_id", "export_id", "status").write.mode("overwrite").parquet(
+    rejected = served.where(F.col("status") != "ok").select("run_id", "export_id", "status")
+    rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("export_id").parquet(
         os.path.join(folder, "rejected_runs")
     )
 

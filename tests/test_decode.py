@@ -19,6 +19,7 @@ UPLOAD_SCHEMA = "upload_id bigint, export_id string, file_name string, content b
 
 
 def test_csv_quotes_newlines_bom_and_blank_lines():
+    # Made-up cells exercising quoting, an embedded line break and a byte-order mark.
     text = '﻿name,title\r\n"Ann, A","He said ""hi""\nthen left"\r\n\r\nBo,Oil\n'
     got = list(decode_csv(text.encode("utf-8")))
     assert got == [(0, ["name", "title"]), (1, ["Ann, A", 'He said "hi"\nthen left']), (2, ["Bo", "Oil"])]
@@ -87,6 +88,7 @@ def test_workbook_and_csv_give_the_same_report(spark):
 
 
 def test_missing_columns_and_ambiguous_header_are_rejected(spark):
+    # File contents are made up for the test.
     now = dt.datetime(2024, 1, 1)
     missing = "Contact Name,Contact Email,EventSource,EventAction,EventDate,Report Title\nAnn,a@x,Email,click,2024-01-01,T\n"
     ambiguous = "name,email,source,action,date,title,report,author,product\n"
