@@ -27,3 +27,16 @@ def test_query_matches_reference_sql(spark, sf001, duck, name):
     rel = duck.sql(oracle.reference_sql(name))
     assert sorted(rel.columns) == sorted(df.columns)
     assert spark_rows(df, df.columns) == duck_rows(rel, df.columns)
+
+
+def test_results_do_not_depend_on_ansi_mode_or_session_zone(spark, sf001, duck):
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.ansi.enabled", "spark.sql.session.timeZone")}
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        for name in ("clean_events", "kpi_summary", "late_landing_rows", "hourly_open_pattern", "raw_events"):
+            df = JOBS[name](spark, sf001)
+            assert spark_rows(df, df.columns) == duck_rows(duck.sql(oracle.reference_sql(name)), df.columns), name
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
