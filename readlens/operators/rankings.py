@@ -16,6 +16,7 @@ from readlens.config import DEFAULT, LABEL_WIDTHS, CleanConfig
 from readlens.functions.labels import truncate_label
 from readlens.functions.numbers import count_if
 from readlens.operators.metrics import is_email, is_open, is_portal
+from readlens.plans.storage import ensure_checkpoint_dir
 
 
 def with_rank(df: DataFrame, order: list[Column], by: str | list[str] = "export_id", name: str = "rank") -> DataFrame:
@@ -25,6 +26,33 @@ def with_rank(df: DataFrame, order: list[Column], by: str | list[str] = "export_
     return df.withColumn(name, F.row_number().over(w))
 
 
+def rank_large_groups(df: DataFrame, by: str, order: list[Column]) -> DataFrame:
+    """``row_number()`` within each ``by`` group, without sending a whole group to one task.
+
+    Rows are range-partitioned and sorted on ``(by, *order)`` so that a large
+    group spans several tasks, each holding a contiguous run. Every row gets
+    its partition and a position that increases by one inside the partition;
+    the rows are checkpointed to keep those fixed. A group's rows in a
+    partition are then numbered from the count of its rows in earlier
+    partitions (a window over one row per partition and group).
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    ordered = (
+        df.repartitionByRange(n, F.col(by), *order)
+        .sortWithinPartitions(F.col(by), *order)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id())
+        .checkpoint()
+    )
+    runs = ordered.groupBy(by, "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    before = Window.partitionBy(by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    ranked = ordered.join(runs.select(by, "_pid", "_offset", "_first"), [by, "_pid"])
+    rank = (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("int")
+    return ranked.withColumn("rank", rank).drop("_pid", "_pos", "_offset", "_first")
+
+
 def top_values(df: DataFrame, label: Column, k: int | None, by: str | list[str] = "export_id") -> DataFrame:
     """``by..., rank, label, opens``: the k most frequent non-null labels of each group."""
     by = [by] if isinstance(by, str) else by
@@ -82,9 +110,10 @@ def reader_breakdown(clean: DataFrame, cfg: CleanConfig = DEFAULT) -> DataFrame:
 def reader_list(clean: DataFrame, cfg: CleanConfig = DEFAULT) -> DataFrame:
     """Every reader ranked by total opens, split into report pages.
 
-    ``page`` starts at 2 because page 1 of the report is the summary.
+    ``page`` starts at 2 because page 1 of the report is the summary. The full
+    list of a very large export is ranked across several tasks.
     """
-    ranked = with_rank(reader_breakdown(clean, cfg), [F.desc("total"), F.asc("contact_name")])
+    ranked = rank_large_groups(reader_breakdown(clean, cfg), "export_id", [F.desc("total"), F.asc("contact_name")])
     r = F.col("rank") - 1
     return ranked.select(
         "export_id",
