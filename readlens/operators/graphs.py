@@ -4,8 +4,8 @@ Uses the alternating large-star / small-star algorithm (Kiveris et al.,
 "Connected Components in MapReduce and Beyond", SoCC 2014): every round is a
 ``groupBy`` and a join keyed by node, it needs O(log n) rounds, and it never
 emits all pairs of a group, so a node with a huge neighbourhood costs work in
-proportion to its degree only. Nodes are strings that sort so that the
-component's label (its smallest node) is the one wanted. Each round's edges
+proportion to its degree only. Nodes are of any type whose order puts
+the wanted label (the smallest node of the component) first. Each round's edges
 are checkpointed to the shared checkpoint folder to cut the lineage, so a lost
 executor recomputes at most one round.
 """
@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from readlens.plans.storage import ensure_checkpoint_dir
 
-MAX_ROUNDS = 64
-
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
@@ -58,12 +56,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     current = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    for _ in range(MAX_ROUNDS):
+    count, converged = current.count(), False
+    while not converged:
         after = _small_star(_large_star(current)).checkpoint()
-        changed = after.exceptAll(current).limit(1).count() + current.exceptAll(after).limit(1).count()
-        current = after
-        if changed == 0:
-            break
+        after_count = after.count()
+        # Both sides are distinct: equal counts and no new edge mean equal edges.
+        converged = after_count == count and after.join(current, ["src", "dst"], "left_anti").isEmpty()
+        current, count = after, after_count
     # At convergence every component is a star around its smallest node.
     labels = current.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("component"))
     centres = current.select(F.col("dst").alias("src")).distinct().withColumn("component", F.col("src"))
