@@ -100,7 +100,7 @@ def in_ranges(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     first = {r["range"]: r["first"] for r in ranged.groupBy("range").agg(F.min("_place").alias("first")).collect()}
     present = sorted(first)
     before = {first[r]: present[i - 1] for i, r in enumerate(present)}
-    lender = F.create_map(*[F.lit(x) for pair in before.items() for x in pair]) if before else F.lit(None)
+    lender = F.create_map(*[F.lit(x) for pair in (before or {0.0: 0}).items() for x in pair])
     own = F.struct("range", F.lit(False).alias("borrowed"))
     lent = F.struct(F.try_element_at(lender, F.col("_place")).alias("range"), F.lit(True).alias("borrowed"))
     copies = F.when(F.col("_place").isin(list(before)), F.array(own, lent)).otherwise(F.array(own))

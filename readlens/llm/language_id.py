@@ -96,7 +96,8 @@ def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -
                 bundle = letters.bundle(text)
                 if bundle is not None:
                     totals[lang] = totals.get(lang, 0) + bundle / np.linalg.norm(bundle).clip(1e-9)
-        yield pd.DataFrame({"lang": list(totals), "bundle": [t.astype(float) for t in totals.values()]})
+        bundles = pd.Series([t.astype(float) for t in totals.values()], dtype=object)
+        yield pd.DataFrame({"lang": pd.Series(list(totals), dtype=object), "bundle": bundles})
 
     parts = drawn.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).mapInPandas(sums, BUNDLES)
     added = parts.select("lang", F.posexplode("bundle").alias("at", "value")).groupBy("lang", "at").agg(F.sum("value"))

@@ -13,10 +13,13 @@ Pairs within a bucket are never all compared:
 1. Documents with equal sets count as one.
 2. Every document is compared with one centre only: of the smallest documents of its
    buckets, the one it shares most buckets with. A group of n costs n comparisons.
-3. What a star can miss is completed. In a bucket that still holds several groups,
-   documents outside its largest group are compared with all members of other groups.
-   At most ``PICKED`` documents of a bucket are taken at a time, so the comparisons stay
-   in proportion to its size; the step repeats until no bucket has any left.
+3. Copies of one text may each be similar to some of the others only. So in buckets that
+   still hold several groups, documents outside the largest group are compared with a few
+   of its members, drawn anew in each of ``STAR_TURNS`` turns; most groups meet here.
+4. What stars can miss is completed: in the buckets left, documents outside the largest
+   group are compared with all members of other groups. At most ``PICKED`` documents of a
+   bucket are taken at a time, so the comparisons stay in proportion to its size; the step
+   repeats until no bucket has any left.
 
 Every link is confirmed on the full sets.
 
@@ -37,13 +40,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from readlens.llm.shingles import shingle_hashes
-from readlens.llm.tables import join_groups, stored
+from readlens.llm.tables import join_groups, of_ids, stored
 from readlens.operators.graphs import connected_components
 
 WORDS = 5
 SIMILAR_PERCENT = 75
 BANDS, ROWS = 48, 6
 BINS = BANDS * ROWS
+STAR_TURNS, STAR_CENTRES = 2, 4
 PICKED = 32
 
 SIGNATURES = pa.schema(
@@ -143,20 +147,42 @@ def stars(crowded: DataFrame) -> DataFrame:
     return shared.groupBy("doc_id").agg(best.alias("dst")).select(F.col("doc_id").alias("src"), "dst")
 
 
-def unsettled(crowded: DataFrame, groups: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
-    """What stars can miss: comparisons across groups within a bucket, and the members left for the next turn."""
+def with_groups(crowded: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
+    """The members of buckets that hold several groups, with their group and their bucket's state.
+
+    ``largest`` is the bucket's largest group, ``centre`` a member of it drawn anew each
+    ``turn``, and ``others`` the number of members outside it.
+    """
     members = crowded.select("bucket", "doc_id", "n_shingles").join(groups, "doc_id")
-    per_group = members.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+    drawn = F.min(F.struct(F.xxhash64("doc_id", "bucket", F.lit(turn)), "doc_id", "n_shingles"))
+    per_group = members.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"), drawn.alias("drawn"))
     buckets = (
         per_group.groupBy("bucket")
-        .agg(F.sum("n").alias("size"), F.max(F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("n_groups"))
+        .agg(F.sum("n").alias("size"), F.max(F.struct("n", "component", "drawn")).alias("most"), F.count(F.lit(1)).alias("n_groups"))
         .where("n_groups > 1")
-        .select("bucket", F.col("largest.component").alias("largest"), (F.col("size") - F.col("largest.n")).alias("others"))
+        .select(
+            "bucket",
+            F.col("most.component").alias("largest"),
+            F.col("most.drawn.doc_id").alias("centre"),
+            F.col("most.drawn.n_shingles").alias("centre_shingles"),
+            (F.col("size") - F.col("most.n")).alias("others"),
+        )
     )
-    live = join_groups(members, buckets, "bucket", "inner")
+    return join_groups(members, buckets, "bucket", "inner")
+
+
+def more_stars(members: DataFrame) -> DataFrame:
+    """Comparisons of documents outside their buckets' largest groups with a few of those groups' members."""
+    outside = members.where((F.col("component") != F.col("largest")) & may_link("n_shingles", "centre_shingles"))
+    centres = F.slice(F.sort_array(F.collect_set(F.struct(F.xxhash64("doc_id", "centre"), "centre"))), 1, STAR_CENTRES)
+    return outside.groupBy("doc_id").agg(centres.alias("few")).select(F.col("doc_id").alias("src"), F.explode("few.centre").alias("dst"))
+
+
+def completion(members: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
+    """Comparisons across groups within each bucket, and the members left for the next turn."""
     shares = F.ceil(F.col("others") / PICKED)
     picked = (F.col("component") != F.col("largest")) & (F.pmod(F.xxhash64("doc_id", F.lit(turn)), shares) == 0)
-    live = stored(live.select("bucket", "doc_id", "n_shingles", "component", picked.alias("picked")), "unsettled")
+    live = stored(members.select("bucket", "doc_id", "n_shingles", "component", picked.alias("picked")), "unsettled")
     a = live.where("picked").select(
         "bucket", F.col("doc_id").alias("src"), F.col("n_shingles").alias("_m"), F.col("component").alias("_of")
     )
@@ -189,20 +215,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     crowded = stored(join_groups(placed, centres, "bucket", "inner"), "buckets")
     candidates = crowded.select("doc_id").distinct()
-    sets = stored(
-        texts.join(candidates, "doc_id", "left_semi").mapInArrow(list_sets, from_arrow_schema(SETS)), "shingles"
-    )
-    links = stored(similar(stars(crowded), sets), "links")
+    sets = stored(of_ids(texts, candidates).mapInArrow(list_sets, from_arrow_schema(SETS)), "shingles")
     nodes = candidates.select(F.col("doc_id").alias("node"))
-    turn, members = 0, crowded
-    while True:
-        groups = stored(connected_components(nodes, links).withColumnRenamed("node", "doc_id"), "groups")
-        pairs, members = unsettled(members, groups, turn)
-        pairs = stored(pairs, "pairs")
-        if pairs.isEmpty() and members.isEmpty():
-            break
-        links = stored(links.unionByName(similar(pairs, sets)), "links")
+
+    def grouped(links: DataFrame, before: DataFrame | None = None) -> DataFrame:
+        """Groups after adding ``links`` to the groups ``before``."""
+        if before is not None:
+            links = links.unionByName(before.select(F.col("doc_id").alias("src"), F.col("component").alias("dst")))
+        return stored(connected_components(nodes, links).withColumnRenamed("node", "doc_id"), "groups")
+
+    groups = grouped(similar(stars(crowded), sets))
+    for turn in range(STAR_TURNS):
+        pairs = more_stars(with_groups(crowded, groups, turn))
+        groups = grouped(similar(stored(pairs, "pairs"), sets), groups)
+    left = crowded
+    while not left.isEmpty():
         turn += 1
+        pairs, left = completion(with_groups(left, groups, turn), turn)
+        pairs = stored(pairs, "pairs")
+        if not pairs.isEmpty():
+            groups = grouped(similar(pairs, sets), groups)
     of_set = same_set.join(groups.withColumnRenamed("doc_id", "first_id"), "first_id", "left").select(
         "set_id", F.coalesce("component", "first_id").alias("component")
     )

@@ -11,6 +11,9 @@ from readlens.plans.storage import run_dir
 from readlens.sources.tables import read_table
 
 
+BROADCAST_IDS = 1_000_000
+
+
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "documents")
 
@@ -31,16 +34,21 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, how: str = "left")
 
     ``groups`` usually comes from an aggregate and so is already partitioned by
     ``key``; Spark can't split a skewed partition that such a join reuses.
-    Joining on the key and its hash makes both sides shuffle for the join, and
-    adaptive execution then splits the large partitions.
+    Joining on the key and one bit of its hash makes both sides shuffle for the join,
+    and adaptive execution then splits the large partitions.
+    """
+    bit = F.xxhash64(F.col(key)).bitwiseAND(F.lit(1))
+    return rows.withColumn("_bit", bit).join(groups.withColumn("_bit", bit), [key, "_bit"], how).drop("_bit")
+
+
+def of_ids(rows: DataFrame, ids: DataFrame, column: str = "doc_id") -> DataFrame:
+    """The ``rows`` whose ``column`` is among ``ids``, without moving the rows if the ids are few.
+
+    Up to ``BROADCAST_IDS`` ids (16 bytes each) are counted and sent to every executor;
+    more are joined by shuffling both sides.
     """
-    on = [key, "_key_hash"]
-    hashed = F.xxhash64(F.col(key))
-    return (
-        rows.withColumn("_key_hash", hashed)
-        .join(groups.withColumn("_key_hash", hashed), on, how)
-        .drop("_key_hash")
-    )
+    few = ids.count() <= BROADCAST_IDS
+    return rows.join(F.broadcast(ids) if few else ids, column, "left_semi")
 
 
 def runs(texts: list[str], chars: int) -> Iterator[list[str]]:
