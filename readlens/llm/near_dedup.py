@@ -10,7 +10,8 @@ of 100,000 cases, and a pair at 0.8 in 5 of 10 million.
 
 Pairs within a bucket are never all compared:
 
-1. Documents with equal sets count as one.
+1. Documents with equal sets count as one, and documents with more than a quarter of their
+   runs to themselves are left out: they can't be similar enough to any other.
 2. Every document is compared with one centre only: of the smallest documents of its
    buckets, the one it shares most buckets with. A group of n costs n comparisons.
 3. Copies of one text may each be similar to some of the others only. So in buckets that
@@ -40,7 +41,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from readlens.llm.shingles import shingle_hashes
-from readlens.llm.tables import join_groups, of_ids, stored
+from readlens.llm.tables import if_few, join_groups, stored
 from readlens.operators.graphs import connected_components
 
 WORDS = 5
@@ -48,7 +49,7 @@ SIMILAR_PERCENT = 75
 BANDS, ROWS = 48, 6
 BINS = BANDS * ROWS
 STAR_TURNS, STAR_CENTRES = 2, 4
-PICKED = 32
+PICKED = 128
 
 SIGNATURES = pa.schema(
     [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.string()), ("bands", pa.list_(pa.int64()))]
@@ -136,6 +137,23 @@ def may_link(a: str, b: str):
     return F.least(a, b) * 100 >= F.greatest(a, b) * SIMILAR_PERCENT
 
 
+def without_loners(crowded: DataFrame, sets: DataFrame) -> DataFrame:
+    """``crowded`` without documents of which too many runs occur in no other document of any bucket.
+
+    ``met_runs`` is the number of a document's runs that do occur elsewhere.
+    """
+    runs = sets.select("doc_id", F.explode("shingles").alias("run"))
+    own = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
+    counted = own.groupBy("doc_id").agg(F.count(F.lit(1)).alias("own_runs"))
+    met = F.col("n_shingles") - F.coalesce("own_runs", F.lit(0))
+    return (
+        crowded.join(if_few(stored(counted, "own-runs")), "doc_id", "left")
+        .withColumn("met_runs", met)
+        .where(F.col("met_runs") * 100 >= F.col("n_shingles") * SIMILAR_PERCENT)
+        .drop("own_runs")
+    )
+
+
 def stars(crowded: DataFrame) -> DataFrame:
     """One comparison a document: with the centre it shares most buckets with (``src`` the document, ``dst`` the centre)."""
     shared = (
@@ -153,7 +171,7 @@ def with_groups(crowded: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
     ``largest`` is the bucket's largest group, ``centre`` a member of it drawn anew each
     ``turn``, and ``others`` the number of members outside it.
     """
-    members = crowded.select("bucket", "doc_id", "n_shingles").join(groups, "doc_id")
+    members = crowded.select("bucket", "doc_id", "n_shingles", "met_runs").join(groups, "doc_id")
     drawn = F.min(F.struct(F.xxhash64("doc_id", "bucket", F.lit(turn)), "doc_id", "n_shingles"))
     per_group = members.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"), drawn.alias("drawn"))
     buckets = (
@@ -182,14 +200,16 @@ def completion(members: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
     """Comparisons across groups within each bucket, and the members left for the next turn."""
     shares = F.ceil(F.col("others") / PICKED)
     picked = (F.col("component") != F.col("largest")) & (F.pmod(F.xxhash64("doc_id", F.lit(turn)), shares) == 0)
-    live = stored(members.select("bucket", "doc_id", "n_shingles", "component", picked.alias("picked")), "unsettled")
-    a = live.where("picked").select(
-        "bucket", F.col("doc_id").alias("src"), F.col("n_shingles").alias("_m"), F.col("component").alias("_of")
-    )
-    b = live.select("bucket", F.col("doc_id").alias("dst"), "n_shingles", "component", F.col("picked").alias("_both"))
-    across = (F.col("_of") != F.col("component")) & may_link("_m", "n_shingles")
-    once = ~F.col("_both") | (F.col("src") > F.col("dst"))
-    return a.join(b, "bucket").where(across & once).select("src", "dst").distinct(), live.where("NOT picked")
+    columns = ["bucket", "doc_id", "n_shingles", "met_runs", "component"]
+    live = stored(members.select(*columns, picked.alias("picked")), "unsettled")
+    a, b = live.where("picked").alias("a"), live.alias("b")
+    # Two sets share at most the runs that both have in common with any other.
+    shared = F.least("a.met_runs", "b.met_runs")
+    may = shared * 100 >= (F.col("a.n_shingles") + F.col("b.n_shingles") - shared) * SIMILAR_PERCENT
+    across = F.col("a.component") != F.col("b.component")
+    once = ~F.col("b.picked") | (F.col("a.doc_id") > F.col("b.doc_id"))
+    pairs = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & across & may & once)
+    return pairs.select(F.col("a.doc_id").alias("src"), F.col("b.doc_id").alias("dst")).distinct(), live.where("NOT picked")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -213,9 +233,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .where("size > 1")
         .select("bucket", F.col("c.doc_id").alias("centre"), F.col("c.n_shingles").alias("centre_shingles"))
     )
-    crowded = stored(join_groups(placed, centres, "bucket", "inner"), "buckets")
-    candidates = crowded.select("doc_id").distinct()
-    sets = stored(of_ids(texts, candidates).mapInArrow(list_sets, from_arrow_schema(SETS)), "shingles")
+    crowded = stored(join_groups(placed, if_few(stored(centres, "centres")), "bucket", "inner"), "buckets")
+    candidates = stored(crowded.select("doc_id").distinct(), "candidates")
+    sets = stored(texts.join(if_few(candidates), "doc_id", "left_semi").mapInArrow(list_sets, from_arrow_schema(SETS)), "shingles")
+    crowded = stored(without_loners(crowded, sets), "linkable")
     nodes = candidates.select(F.col("doc_id").alias("node"))
 
     def grouped(links: DataFrame, before: DataFrame | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from readlens.plans.storage import run_dir
 from readlens.sources.tables import read_table
 
 
-BROADCAST_IDS = 1_000_000
+BROADCAST_ROWS = 1_000_000
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -41,14 +41,13 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, how: str = "left")
     return rows.withColumn("_bit", bit).join(groups.withColumn("_bit", bit), [key, "_bit"], how).drop("_bit")
 
 
-def of_ids(rows: DataFrame, ids: DataFrame, column: str = "doc_id") -> DataFrame:
-    """The ``rows`` whose ``column`` is among ``ids``, without moving the rows if the ids are few.
+def if_few(rows: DataFrame) -> DataFrame:
+    """``rows`` marked to be sent to every executor if there are at most ``BROADCAST_ROWS`` of them.
 
-    Up to ``BROADCAST_IDS`` ids (16 bytes each) are counted and sent to every executor;
-    more are joined by shuffling both sides.
+    For tables of a few numbers a row, so at most some 30 MB; larger ones are joined by
+    shuffling both sides.
     """
-    few = ids.count() <= BROADCAST_IDS
-    return rows.join(F.broadcast(ids) if few else ids, column, "left_semi")
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
 def runs(texts: list[str], chars: int) -> Iterator[list[str]]:
