@@ -63,6 +63,7 @@ JOBS: dict[str, Job] = {
     "kpi_summary_raw": jobs.kpi_summary_raw_job,
     "monthly_opens": jobs.monthly_opens_job,
     "top_products_raw": jobs.top_products_raw_job,
+    "product_share_raw": jobs.product_share_raw_job,
     "top_reports_raw": jobs.top_reports_raw_job,
     "top_authors_raw": jobs.top_authors_raw_job,
     "top_readers_raw": jobs.top_readers_raw_job,

@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})([ T](\d{2}):(\d{2}):(\d{2})(\.\d+)?)?$"
-MONTH_FIRST_PATTERN = r"^(\d{2})/(\d{2})/(\d{4})( (\d{2}):(\d{2})(:(\d{2}))?)?$"
+ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})([ T](\d{2}):(\d{2}):(\d{2})(\.\d+)?)?\z"
+MONTH_FIRST_PATTERN = r"^(\d{2})/(\d{2})/(\d{4})( (\d{2}):(\d{2})(:(\d{2}))?)?\z"
 
 
 def parse_iso(text: Column) -> Column:

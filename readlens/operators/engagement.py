@@ -15,7 +15,7 @@ from readlens.functions.dates import floor_seconds, micros_between
 from readlens.functions.numbers import count_if
 from readlens.functions.text import ws_trim
 from readlens.operators.metrics import is_click, is_download, is_open
-from readlens.operators.rankings import with_rank
+from readlens.operators.rankings import rank_large_groups
 
 
 def opens_of(clean: DataFrame, cfg: CleanConfig = DEFAULT) -> DataFrame:
@@ -123,8 +123,8 @@ def report_reach(clean: DataFrame, cfg: CleanConfig = DEFAULT) -> DataFrame:
         .cast("bigint")
         .alias("distinct_readers"),
     )
-    ranked = with_rank(agg, [F.desc("opens"), F.asc("report_title")], by=[])
-    return ranked.withColumn("rank", F.col("rank").cast("bigint"))
+    ranked = rank_large_groups(agg.withColumn("_all", F.lit(0)), "_all", [F.desc("opens"), F.asc("report_title")])
+    return ranked.drop("_all").withColumn("rank", F.col("rank").cast("bigint"))
 
 
 def analyst_reach(clean: DataFrame, cfg: CleanConfig = DEFAULT) -> DataFrame:

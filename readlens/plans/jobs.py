@@ -98,7 +98,7 @@ def rejected_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     path = run_dir(spark, "rejected_rows")
     write_by_export(quarantine, path)
-    back = spark.read.parquet(path)
+    back = read_by_export(spark, path, quarantine.schema)
     return back.select("export_id", "row_no", "reason", "kept_row_no")
 
 
@@ -302,6 +302,11 @@ def top_products_raw_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return raw.top_products_raw(raw_profile(spark, base_dir))
 
 
+def product_share_raw_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each workbook export's ranked products with their share of those products' opens."""
+    return rankings.product_share(raw.top_products_raw(raw_profile(spark, base_dir)))
+
+
 def top_reports_raw_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return raw.top_reports_raw(raw_profile(spark, base_dir))
 

@@ -60,24 +60,26 @@ def latest_run_per_export_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _clean_sources(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Cleaned events of landed and uploaded exports, and the list of valid exports."""
+    """Cleaned events of landed and uploaded exports, and every export's ``reason`` (``ok`` if valid) and missing names."""
     decoded = ingest.decoded_uploads(spark, base_dir)
     rows, _ = ingest.uploaded_rows(spark, base_dir, decoded)
     clean = jobs.cleaned(spark, base_dir).unionByName(clean_rows(rows).select(*CLEAN_COLUMNS))
-    ok_uploads = upload_headers(decoded).where(F.col("status") == "ok").select("export_id")
-    valid = jobs.valid_exports(spark, base_dir).unionByName(ok_uploads)
-    return clean, valid
+    checked = check_headers(jobs.files(spark, base_dir)).select("export_id", "status", "missing")
+    checked = checked.unionByName(upload_headers(decoded).select("export_id", "status", "missing"))
+    return clean, checked.withColumnRenamed("status", "reason")
 
 
 def web_report_runs(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Serve every dashboard request: account, report name, KPIs and page count.
 
     Report tables of every served export are written under
-    ``out_dir/<table>/report_name=<name>/`` (a fresh folder when not given).
+    ``out_dir/<table>/report_name=<name>/`` (a fresh folder when not given), and
+    rejected requests with their reason and missing columns under ``rejected_runs``.
     """
     runs = distinct_runs(tables.report_runs(spark, base_dir), "web")
     folder = out_dir or run_dir(spark, "web_report_runs")
-    clean, valid = _clean_sources(spark, base_dir)
+    clean, checked = _clean_sources(spark, base_dir)
+    valid = checked.where(F.col("reason") == "ok").select("export_id")
     requested = runs.select("export_id").distinct()
     # Every report table reads the requested exports' cleaned rows: clean them once.
     write_by_export(clean.join(requested, "export_id", "left_semi"), os.path.join(folder, "clean_events"))
@@ -112,6 +114,8 @@ def web_report_runs(spark: SparkSession, base_dir: str, out_dir: str | None = No
     out.write.parquet(os.path.join(folder, "runs"))
     served = spark.read.parquet(os.path.join(folder, "runs"))
     _write_web_reports(spark, base_dir, clean, valid, served, folder)
+    rejected = served.where(F.col("status") != "ok").select("run_id", "export_id", "status")
+    rejected.join(checked, "export_id", "left").write.parquet(os.path.join(folder, "rejected_runs"))
     return served
 
 
@@ -134,10 +138,6 @@ def _write_web_reports(
         df.join(names, "export_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "report_name"
         ).parquet(os.path.join(folder, name))
-    rejected = served.where(F.col("status") != "ok").select("run_id", "export_id", "status")
-    rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("export_id").parquet(
-        os.path.join(folder, "rejected_runs")
-    )
 
 
 def web_report_runs_job(spark: SparkSession, base_dir: str) -> DataFrame:

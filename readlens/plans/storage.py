@@ -48,13 +48,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def write_by_export(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
     """Write ``df`` partitioned by ``export_id``.
 
-    Rows are range-partitioned on ``(export_id, row_no)`` when ``row_no`` exists
-    (else on ``export_id`` alone): the sampled ranges split a very large export
+    Rows are range-partitioned on ``export_id`` and their ``row_no`` or ``rank``: the sampled ranges split a very large export
     over several writers instead of one, and each writer holds a few exports, so
     files stay few and large. ``partitionOverwriteMode=dynamic`` makes an
     overwrite replace only the exports present in ``df``.
     """
-    keys = ["export_id", "row_no"] if "row_no" in df.columns else ["export_id"]
+    keys = ["export_id", *[c for c in ("row_no", "rank") if c in df.columns]]
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     writer = (
         df.repartitionByRange(n, *keys)
@@ -111,8 +110,11 @@ def replace_partitions(
         stage = os.path.join(staging_root, uuid.uuid4().hex)
         rows.write.parquet(stage)
         rows = spark.read.parquet(stage)
+    keys = [*partition_cols, *[c for c in ("row_no",) if c in rows.columns]]
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
-        rows.repartition(*partition_cols)
+        rows.repartitionByRange(parts, *keys)
+        .sortWithinPartitions(*keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)

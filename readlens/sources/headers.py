@@ -25,9 +25,17 @@ def _alias_map() -> Column:
     return F.create_map(*pairs)
 
 
+def trimmed_cells(header: Column) -> Column:
+    """The header's cells without padding; a blank cell (null in workbooks) becomes empty text.
+
+    ``array_contains`` answers null, not false, over an array that holds a null.
+    """
+    return F.transform(header, lambda c: ws_trim(F.coalesce(c, F.lit(""))))
+
+
 def bound_names(header: Column) -> Column:
     """The header after trimming and alias renaming, cell by cell (same length)."""
-    return _bind(F.transform(header, lambda c: ws_trim(c)))
+    return _bind(trimmed_cells(header))
 
 
 def _bind(trimmed: Column) -> Column:
@@ -70,7 +78,7 @@ def header_status(header: Column) -> Column:
 
 def bind_headers(files: DataFrame) -> DataFrame:
     """``export_id, trimmed, bound`` per export, each array computed once in its own projection."""
-    trimmed = files.select("export_id", F.transform("header", lambda c: ws_trim(c)).alias("trimmed"))
+    trimmed = files.select("export_id", trimmed_cells(F.col("header")).alias("trimmed"))
     return trimmed.select("export_id", "trimmed", _bind(F.col("trimmed")).alias("bound"))
 
 

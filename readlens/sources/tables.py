@@ -17,6 +17,8 @@ EXPORT_FILES = "export_files"
 UPLOAD_FILES = "upload_files"
 REPORT_RUNS = "report_runs"
 
+SCAN_PARTITIONS = "spark.readlens.scanPartitions"
+
 
 def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
@@ -27,23 +29,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
+def read_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The landed rows, as many partitions as the scan gives.
 
-    A large table is split into many scan tasks and is returned unchanged; a
-    small file with a single row group is read by one task, so its rows are
-    hash-partitioned on their unique ``(export_id, row_no)`` to let every core
-    work on the cleaning steps. (A round-robin repartition would first sort
-    every row to stay deterministic on retry.)
+    The session setting ``spark.readlens.scanPartitions`` deals them to that many tasks
+    instead, which helps where a file has fewer row groups than there are cores.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, "export_id", "row_no")
-    return df
-
-
-def read_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread(read_table(spark, base_dir, READ_EVENTS))
+    events = read_table(spark, base_dir, READ_EVENTS)
+    parts = spark.conf.get(SCAN_PARTITIONS, None)
+    return events.repartition(int(parts), "export_id", "row_no") if parts else events
 
 
 def export_files(spark: SparkSession, base_dir: str) -> DataFrame:

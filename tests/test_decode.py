@@ -10,7 +10,7 @@ import pytest
 
 from readlens.operators import metrics
 from readlens.operators.cleaning import dedup_first, tag_rows
-from readlens.sources.decode import DecodeError, decode_csv, decode_xlsx, serial_to_text
+from readlens.sources.decode import DecodeError, date_cell, decode_csv, decode_xlsx, serial_to_text
 from readlens.sources.uploads import ingest_uploads
 from tests.golden import GOLDEN_CONFIG, GOLDEN_CSV
 from tests.xlsx import build_xlsx
@@ -36,6 +36,15 @@ def test_serial_to_text_rounds_to_second():
     assert serial_to_text(0.0, date1904=True) == "1904-01-01 00:00:00"
 
 
+def test_csv_cell_of_any_length():
+    assert list(decode_csv(b"name\n" + b"x" * 200_000))[1] == (1, ["x" * 200_000])
+
+
+def test_number_beyond_all_dates_stays_as_written():
+    assert date_cell("45296.375") == "2024-01-05 09:00:00"
+    assert date_cell("9e9") == "9e9"
+
+
 def test_xlsx_first_sheet_dates_and_sparse_cells():
     content = build_xlsx(
         [["Name", "Date", "Count"], ["Ann", dt.datetime(2024, 1, 5, 9, 0), 3], [None, None, None], ["Bo", None, "x"]],

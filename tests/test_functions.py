@@ -125,3 +125,8 @@ def test_filename_account_and_report_name(spark):
     assert got == ["A+B Co.v2", "plain", "Tanana Advisors", "Oskmar & Co"]
     name = spark.createDataFrame([("Richardson Wealth",)], "a string").select(report_name(F.col("a"))).first()[0]
     assert name == "Richardson_Wealth_Readership_Report"
+
+
+def test_dates_before_a_line_break_are_no_dates(spark):
+    texts = spark.createDataFrame([("2024-01-05",), ("2024-01-05\n",), ("01/05/2024 10:00\n",)], "d string")
+    assert [r[0] for r in texts.select(date_class("d")).collect()] == ["iso", "unparseable", "unparseable"]

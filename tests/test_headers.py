@@ -44,3 +44,11 @@ def test_missing_and_ambiguous(spark):
     assert got["e1"]["status"] == "ambiguous"
     assert got["e2"]["status"] == "ambiguous"
     assert got["e3"]["status"] == "missing" and got["e3"]["missing"] == ["Contact Email"]
+
+
+def test_blank_workbook_cells_in_a_header(spark):
+    got = check(spark, [[None, *CANON], ["name", None, *CANON[1:]], ["Contact Name", None, "EventDate"], [None]])
+    assert got["e0"]["status"] == "ok" and got["e0"]["renamed"] == []
+    assert got["e1"]["status"] == "ok" and got["e1"]["renamed"] == ["name"]
+    assert got["e2"]["status"] == "missing" and len(got["e2"]["missing"]) == 6
+    assert got["e3"]["status"] == "missing" and got["e3"]["missing"] == CANON

@@ -64,7 +64,7 @@ def test_rerunning_a_batch_leaves_the_same_tables(spark, sf0001):
     root = os.path.join(run_dir(spark, "rerun_test"), "tables")
     ok = ok_exports(tables.export_files(spark, sf0001))
     state = IncrementalTables(spark, root, ok, ("kpi", "rejects"))
-    batch = tables.read_events(spark, sf0001).drop("_spread")
+    batch = tables.read_events(spark, sf0001)
     state.merge_batch(batch, 0)
     first = state.kpi_summary().collect(), state.reject_monitor().collect(), state.clean_events().count()
     state.merge_batch(batch, 0)
