@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from readlens.llm.tables import stored
 
 ROW_OVERHEAD = 8
-ROWS_PER_SLICE = 100_000
+ROWS_PER_SLICE = 20_000
 
 
 def numbered(rows: DataFrame, by: list[str], place: Column, order: list[str], slices: int, name: str) -> DataFrame:
