@@ -10,8 +10,7 @@ of 100,000 cases, and a pair at 0.8 in 5 of 10 million.
 
 Pairs within a bucket are never all compared:
 
-1. Documents with equal sets count as one, and documents with more than a quarter of their
-   runs to themselves are left out: they can't be similar enough to any other.
+1. Documents with equal sets count as one.
 2. Every document is compared with one centre only: of the smallest documents of its
    buckets, the one it shares most buckets with. A group of n costs n comparisons.
 3. Copies of one text may each be similar to some of the others only. So in buckets that
@@ -20,7 +19,8 @@ Pairs within a bucket are never all compared:
 4. What stars can miss is completed: in the buckets left, documents outside the largest
    group are compared with all members of other groups. At most ``PICKED`` documents of a
    bucket are taken at a time, so the comparisons stay in proportion to its size; the step
-   repeats until no bucket has any left.
+   repeats until no bucket has any left. Most of these pairs are ruled out by bitmaps of the
+   sets, which bound how alike two sets can be.
 
 Every link is confirmed on the full sets.
 
@@ -54,7 +54,10 @@ PICKED = 128
 SIGNATURES = pa.schema(
     [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.string()), ("bands", pa.list_(pa.int64()))]
 )
-SETS = pa.schema([("doc_id", pa.int64()), ("shingles", pa.list_(pa.int64()))])
+SETS = pa.schema(
+    [("doc_id", pa.int64()), ("shingles", pa.list_(pa.int64())), ("bitmap", pa.list_(pa.int64()))]
+)
+BITMAP_WORDS = 16  # of 64 bits
 
 
 def borrow_order() -> np.ndarray:
@@ -113,12 +116,20 @@ def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def bitmap(hashes: np.ndarray) -> np.ndarray:
+    """A bitmap with the bit of every hash set."""
+    bits = np.zeros(64 * BITMAP_WORDS, bool)
+    bits[hashes.view(np.uint64) % np.uint64(len(bits))] = True
+    return np.packbits(bits).view(np.int64)
+
+
 def list_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for start in range(0, whole.num_rows, 1000):
             batch = whole.slice(start, 1000)
             sets = [np.unique(shingle_hashes(text.as_py() or "", WORDS)).view(np.int64) for text in batch.column(1)]
-            yield pa.record_batch([batch.column(0), pa.array(sets, SETS.field(1).type)], schema=SETS)
+            columns = [pa.array(list(c), SETS.field(1).type) for c in (sets, map(bitmap, sets))]
+            yield pa.record_batch([batch.column(0), *columns], schema=SETS)
 
 
 def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -137,23 +148,6 @@ def may_link(a: str, b: str):
     return F.least(a, b) * 100 >= F.greatest(a, b) * SIMILAR_PERCENT
 
 
-def without_loners(crowded: DataFrame, sets: DataFrame) -> DataFrame:
-    """``crowded`` without documents of which too many runs occur in no other document of any bucket.
-
-    ``met_runs`` is the number of a document's runs that do occur elsewhere.
-    """
-    runs = sets.select("doc_id", F.explode("shingles").alias("run"))
-    own = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
-    counted = own.groupBy("doc_id").agg(F.count(F.lit(1)).alias("own_runs"))
-    met = F.col("n_shingles") - F.coalesce("own_runs", F.lit(0))
-    return (
-        crowded.join(if_few(stored(counted, "own-runs")), "doc_id", "left")
-        .withColumn("met_runs", met)
-        .where(F.col("met_runs") * 100 >= F.col("n_shingles") * SIMILAR_PERCENT)
-        .drop("own_runs")
-    )
-
-
 def stars(crowded: DataFrame) -> DataFrame:
     """One comparison a document: with the centre it shares most buckets with (``src`` the document, ``dst`` the centre)."""
     shared = (
@@ -171,7 +165,7 @@ def with_groups(crowded: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
     ``largest`` is the bucket's largest group, ``centre`` a member of it drawn anew each
     ``turn``, and ``others`` the number of members outside it.
     """
-    members = crowded.select("bucket", "doc_id", "n_shingles", "met_runs").join(groups, "doc_id")
+    members = crowded.select("bucket", "doc_id", "n_shingles").join(groups, "doc_id")
     drawn = F.min(F.struct(F.xxhash64("doc_id", "bucket", F.lit(turn)), "doc_id", "n_shingles"))
     per_group = members.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"), drawn.alias("drawn"))
     buckets = (
@@ -196,20 +190,24 @@ def more_stars(members: DataFrame) -> DataFrame:
     return outside.groupBy("doc_id").agg(centres.alias("few")).select(F.col("doc_id").alias("src"), F.explode("few.centre").alias("dst"))
 
 
-def completion(members: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
+def completion(members: DataFrame, sets: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
     """Comparisons across groups within each bucket, and the members left for the next turn."""
     shares = F.ceil(F.col("others") / PICKED)
     picked = (F.col("component") != F.col("largest")) & (F.pmod(F.xxhash64("doc_id", F.lit(turn)), shares) == 0)
-    columns = ["bucket", "doc_id", "n_shingles", "met_runs", "component"]
-    live = stored(members.select(*columns, picked.alias("picked")), "unsettled")
+    columns = ["bucket", "doc_id", "n_shingles", "component"]
+    chosen = members.select(*columns, picked.alias("picked"))
+    bits = [f"bits_{i}" for i in range(BITMAP_WORDS)]
+    bitmaps = sets.select("doc_id", *[F.col("bitmap")[i].alias(b) for i, b in enumerate(bits)])
+    live = stored(chosen.join(bitmaps, "doc_id"), "unsettled")
     a, b = live.where("picked").alias("a"), live.alias("b")
-    # Two sets share at most the runs that both have in common with any other.
-    shared = F.least("a.met_runs", "b.met_runs")
-    may = shared * 100 >= (F.col("a.n_shingles") + F.col("b.n_shingles") - shared) * SIMILAR_PERCENT
+    # Every bit that only one of two bitmaps has stands for a run that only one of the sets has.
+    apart = sum(F.bit_count(F.col(f"a.{b}").bitwiseXOR(F.col(f"b.{b}"))) for b in bits)
+    both = F.col("a.n_shingles") + F.col("b.n_shingles")
+    may = (both - apart) * 100 >= (both + apart) * SIMILAR_PERCENT
     across = F.col("a.component") != F.col("b.component")
     once = ~F.col("b.picked") | (F.col("a.doc_id") > F.col("b.doc_id"))
-    pairs = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & across & may & once)
-    return pairs.select(F.col("a.doc_id").alias("src"), F.col("b.doc_id").alias("dst")).distinct(), live.where("NOT picked")
+    pairs = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & across & once & may)
+    return pairs.select(F.col("a.doc_id").alias("src"), F.col("b.doc_id").alias("dst")).distinct(), live.where("NOT picked").drop(*bits)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -236,7 +234,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     crowded = stored(join_groups(placed, if_few(stored(centres, "centres")), "bucket", "inner"), "buckets")
     candidates = stored(crowded.select("doc_id").distinct(), "candidates")
     sets = stored(texts.join(if_few(candidates), "doc_id", "left_semi").mapInArrow(list_sets, from_arrow_schema(SETS)), "shingles")
-    crowded = stored(without_loners(crowded, sets), "linkable")
     nodes = candidates.select(F.col("doc_id").alias("node"))
 
     def grouped(links: DataFrame, before: DataFrame | None = None) -> DataFrame:
@@ -252,7 +249,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     left = crowded
     while not left.isEmpty():
         turn += 1
-        pairs, left = completion(with_groups(left, groups, turn), turn)
+        pairs, left = completion(with_groups(left, groups, turn), sets, turn)
         pairs = stored(pairs, "pairs")
         if not pairs.isEmpty():
             groups = grouped(similar(pairs, sets), groups)
