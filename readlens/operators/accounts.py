@@ -72,18 +72,7 @@ def account_portfolio_kpis(clean: DataFrame, accounts: DataFrame, cfg: CleanConf
             count_if(is_download(cfg)).alias("total_downloads"),
         )
     )
-    kpis = finish_kpis(n_exports.join(agg, "account", "left"), key="account")
-    return kpis.join(n_exports, "account").select(
-        "account",
-        "n_exports",
-        "date_min",
-        "date_max",
-        "total_opens",
-        "unique_readers",
-        "total_clicks",
-        "click_rate",
-        "total_downloads",
-    )
+    return finish_kpis(n_exports.join(agg, "account", "left"), "account", "n_exports")
 
 
 def account_channel_mix(clean: DataFrame, accounts: DataFrame, cfg: CleanConfig = DEFAULT) -> DataFrame:

@@ -69,12 +69,12 @@ def kpi_aggregates(cfg: CleanConfig = DEFAULT) -> list[Column]:
     ]
 
 
-def finish_kpis(df: DataFrame, key: str = "export_id") -> DataFrame:
-    """Zero-fill counts of groups without events and add the click rate."""
+def finish_kpis(df: DataFrame, *keys: str) -> DataFrame:
+    """Zero-fill counts of groups without events and add the click rate; ``keys`` come first."""
     counts = ("total_opens", "unique_readers", "total_clicks", "total_downloads")
     filled = df.fillna(0, subset=list(counts))
     return filled.select(
-        key,
+        *keys,
         "date_min",
         "date_max",
         "total_opens",
@@ -92,7 +92,7 @@ def kpi_summary(clean: DataFrame, exports: DataFrame, cfg: CleanConfig = DEFAULT
     (a left join from the export list, since ``groupBy`` yields no row for them).
     """
     agg = clean.groupBy("export_id").agg(*kpi_aggregates(cfg))
-    return finish_kpis(exports.select("export_id").join(agg, "export_id", "left"))
+    return finish_kpis(exports.select("export_id").join(agg, "export_id", "left"), "export_id")
 
 
 def channel_activity(clean: DataFrame, exports: DataFrame, cfg: CleanConfig = DEFAULT) -> DataFrame:

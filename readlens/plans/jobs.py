@@ -18,6 +18,7 @@ from readlens.operators.cleaning import (
     CLEAN_COLUMNS,
     classify_rows,
     clean_events,
+    dedup_first,
     restrict_to_ok,
     tag_rows,
 )
@@ -124,7 +125,8 @@ def export_freshness_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def late_landing_rows_job(spark: SparkSession, base_dir: str, lag_days: int = 7) -> DataFrame:
-    return audits.late_landing_rows(cleaned(spark, base_dir), landed(spark, base_dir), lag_days)
+    tagged = tag_rows(restrict_to_ok(landed(spark, base_dir), files(spark, base_dir)))
+    return audits.late_landing_rows(dedup_first(tagged), lag_days)
 
 
 def namesake_readers_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -202,7 +204,7 @@ def top_readers_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reader_page_count_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    readers = rankings.reader_list(cleaned(spark, base_dir))
+    readers = rankings.reader_breakdown(cleaned(spark, base_dir))
     return rankings.reader_page_count(readers, valid_exports(spark, base_dir))
 
 
@@ -379,7 +381,7 @@ def approx_report_readers_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_reader_open_quantiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sketches.approx_reader_open_quantiles(rankings.reader_list(cleaned(spark, base_dir)))
+    return sketches.approx_reader_open_quantiles(rankings.reader_breakdown(cleaned(spark, base_dir)))
 
 
 def approx_top_reports_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,13 +16,17 @@ from pyspark.sql import functions as F
 from readlens.config import CANONICAL, COLUMN_OF, READER_NULL_TOKENS, REPORT_NAME_SUFFIX
 from readlens.functions.labels import filename_account, report_name
 from readlens.operators import accounts as acc
-from readlens.operators import audits, metrics, rankings, raw
-from readlens.operators.cleaning import CLEAN_COLUMNS, classify_rows, clean_rows
+from readlens.operators import metrics, rankings, raw
+from readlens.operators.cleaning import CLEAN_COLUMNS, classify_rows, mark_duplicates, tag_rows
 from readlens.plans import ingest, jobs
-from readlens.plans.storage import read_by_export, run_dir, write_by_export
+from readlens.plans.report import account_report
+from readlens.plans.storage import read_by_export, run_dir, write_by_export, write_grouped
 from readlens.sources import tables
+from readlens.sources.decode import UNREADABLE
 from readlens.sources.headers import check_headers
-from readlens.sources.uploads import upload_headers
+from readlens.sources.uploads import bind_records, upload_headers
+
+CLASSIFIED_SCHEMA = jobs.CLEAN_SCHEMA + ", drop_reason string"
 
 RUN_KPIS = ("date_min", "date_max", "total_opens", "unique_readers", "total_clicks", "click_rate", "total_downloads")
 
@@ -59,85 +63,73 @@ def latest_run_per_export_job(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- dashboard requests ----------------------------------------------------------------------
 
 
-def _clean_sources(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Cleaned events of landed and uploaded exports, and every export's ``reason`` (``ok`` if valid) and missing names."""
-    decoded = ingest.decoded_uploads(spark, base_dir)
-    rows, _ = ingest.uploaded_rows(spark, base_dir, decoded)
-    clean = jobs.cleaned(spark, base_dir).unionByName(clean_rows(rows).select(*CLEAN_COLUMNS))
-    checked = check_headers(jobs.files(spark, base_dir)).select("export_id", "status", "missing")
-    checked = checked.unionByName(upload_headers(decoded).select("export_id", "status", "missing"))
-    return clean, checked.withColumnRenamed("status", "reason")
+def _classified_exports(spark: SparkSession, base_dir: str, exports: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The classified rows of landed and uploaded ``exports``, and the check of their headers."""
+    files = jobs.files(spark, base_dir).join(exports, "export_id", "left_semi")
+    landed = classify_rows(jobs.landed(spark, base_dir).join(exports, "export_id", "left_semi"), files)
+    decoded = ingest.decoded_uploads(spark, base_dir, exports)
+    headers = upload_headers(decoded)
+    uploaded = mark_duplicates(tag_rows(bind_records(decoded, headers)))
+    columns = [*CLEAN_COLUMNS, "drop_reason"]
+    checked = check_headers(files)
+    return (
+        landed.select(*columns).unionByName(uploaded.select(*columns)),
+        checked.unionByName(headers.select(*checked.columns)),
+    )
 
 
-def web_report_runs(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Serve every dashboard request: account, report name, KPIs and page count.
+def served_web_runs(spark: SparkSession, base_dir: str, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every dashboard request answered, with the requested exports' classified rows and header checks.
 
-    Report tables of every served export are written under
-    ``out_dir/<table>/report_name=<name>/`` (a fresh folder when not given), and
-    rejected requests with their reason and missing columns under ``rejected_runs``.
+    All three are written under ``folder``, so that report tables start from there.
     """
     runs = distinct_runs(tables.report_runs(spark, base_dir), "web")
-    folder = out_dir or run_dir(spark, "web_report_runs")
-    clean, checked = _clean_sources(spark, base_dir)
-    valid = checked.where(F.col("reason") == "ok").select("export_id")
-    requested = runs.select("export_id").distinct()
-    # Every report table reads the requested exports' cleaned rows: clean them once.
-    write_by_export(clean.join(requested, "export_id", "left_semi"), os.path.join(folder, "clean_events"))
-    clean = read_by_export(spark, os.path.join(folder, "clean_events"), jobs.CLEAN_SCHEMA).select(*CLEAN_COLUMNS)
-    valid = valid.join(requested, "export_id", "left_semi")
-    kpis = metrics.kpi_summary(clean, valid)
-    pages = rankings.reader_page_count(rankings.reader_list(clean), valid)
+    classified, checked = _classified_exports(spark, base_dir, runs.select("export_id").distinct())
+    write_by_export(classified, os.path.join(folder, "classified_rows"))
+    classified = read_by_export(spark, os.path.join(folder, "classified_rows"), CLASSIFIED_SCHEMA)
+    checked.write.parquet(os.path.join(folder, "header_checks"))
+    checked = spark.read.schema(checked.schema).parquet(os.path.join(folder, "header_checks"))
+    clean = classified.where(F.col("drop_reason").isNull())
+    valid = checked.where(F.col("status") == "ok").select("export_id")
+    pages = rankings.reader_page_count(rankings.reader_breakdown(clean), valid)
     detected = acc.detect_account(clean, valid).select("export_id", "detected_account")
-    served = kpis.join(pages.select("export_id", "n_readers", "total_pages"), "export_id").join(
-        detected, "export_id", "left"
-    )
-    typed = F.col("account_input")
-    account = F.when(typed.isNotNull() & (typed != ""), typed).otherwise(
-        F.coalesce(F.col("detected_account"), filename_account(F.col("export_id")))
-    )
-    joined = runs.join(served.withColumn("_ok", F.lit(True)), "export_id", "left")
-    ok = F.col("_ok").isNotNull()
-    out = joined.select(
+    kpis = metrics.kpi_summary(clean, valid).join(pages, "export_id").join(detected, "export_id", "left")
+    joined = runs.join(kpis.withColumn("_ok", F.lit(True)), "export_id", "left")
+    typed = F.when(F.col("account_input") != "", F.col("account_input"))
+    # Requests that are rejected have no detected account.
+    account = F.coalesce(typed, F.col("detected_account"), filename_account(F.col("export_id")))
+    served = joined.select(
         "run_id",
         "export_id",
-        F.when(ok, F.lit("ok")).otherwise(F.lit("rejected")).alias("status"),
-        F.when(ok, account).otherwise(
-            F.when(typed.isNotNull() & (typed != ""), typed).otherwise(filename_account(F.col("export_id")))
-        ).alias("account"),
-        *[F.when(ok, F.col(c)).alias(c) for c in RUN_KPIS],
-        F.when(ok, F.col("n_readers")).alias("n_readers"),
-        F.when(ok, F.col("total_pages")).alias("total_pages"),
-    )
-    out = out.withColumn("report_name", report_name(F.col("account"))).select(
-        "run_id", "export_id", "status", "account", "report_name", *RUN_KPIS, "n_readers", "total_pages"
+        F.when(F.col("_ok"), F.lit("ok")).otherwise(F.lit("rejected")).alias("status"),
+        account.alias("account"),
+        report_name(account).alias("report_name"),
+        *RUN_KPIS,
+        "n_readers",
+        "total_pages",
     )
-    out.write.parquet(os.path.join(folder, "runs"))
-    served = spark.read.parquet(os.path.join(folder, "runs"))
-    _write_web_reports(spark, base_dir, clean, valid, served, folder)
-    rejected = served.where(F.col("status") != "ok").select("run_id", "export_id", "status")
-    rejected.join(checked, "export_id", "left").write.parquet(os.path.join(folder, "rejected_runs"))
-    return served
+    served.write.parquet(os.path.join(folder, "runs"))
+    return spark.read.schema(served.schema).parquet(os.path.join(folder, "runs")), classified, checked
+
 
+def web_report_runs(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Serve every dashboard request: account, report name, KPIs and page count.
 
-def _write_web_reports(
-    spark: SparkSession, base_dir: str, clean: DataFrame, valid: DataFrame, served: DataFrame, folder: str
-) -> None:
+    Report tables of every served export are written under
+    ``out_dir/<table>/report_name=<name>/`` (a fresh folder when not given), and
+    rejected requests with their reason and missing columns under ``rejected_runs``.
+    """
+    folder = out_dir or run_dir(spark, "web_report_runs")
+    served, classified, checked = served_web_runs(spark, base_dir, folder)
     names = served.where(F.col("status") == "ok").select("export_id", "report_name").distinct()
-    landed = jobs.landed(spark, base_dir).join(valid, "export_id", "left_semi")
-    classified = classify_rows(landed, jobs.files(spark, base_dir))
-    report = {
-        "kpi_summary": metrics.kpi_summary(clean, valid),
-        "channel_activity": metrics.channel_activity(clean, valid),
-        "top_products": rankings.top_products(clean),
-        "top_reports": rankings.top_reports(clean),
-        "top_authors": rankings.top_authors(clean),
-        "reader_list": rankings.reader_list(clean),
-        "quality_notes": audits.quality_notes(classified, check_headers(jobs.files(spark, base_dir))),
-    }
-    for name, df in report.items():
-        df.join(names, "export_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "report_name"
-        ).parquet(os.path.join(folder, name))
+    clean = classified.where(F.col("drop_reason").isNull())
+    valid = checked.where(F.col("status") == "ok").select("export_id")
+    for name, df in account_report(clean, classified, checked, valid).items():
+        write_grouped(df.join(names, "export_id"), os.path.join(folder, name), ["report_name"])
+    reasons = checked.select("export_id", F.col("status").alias("reason"), "missing")
+    rejected = served.where(F.col("status") != "ok").select("run_id", "export_id", "status")
+    rejected.join(reasons, "export_id", "left").write.parquet(os.path.join(folder, "rejected_runs"))
+    return served
 
 
 def web_report_runs_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -159,24 +151,23 @@ def report_name_collisions(served: DataFrame) -> DataFrame:
 
 
 def report_name_collisions_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return report_name_collisions(web_report_runs(spark, base_dir))
+    return report_name_collisions(served_web_runs(spark, base_dir, run_dir(spark, "report_names"))[0])
 
 
 # --- command-line requests -------------------------------------------------------------------
 
 
-def _raw_sources(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw-profile rows of every eligible landed or uploaded workbook (failed exports give none)."""
-    landed = raw.raw_events(jobs.landed(spark, base_dir), jobs.files(spark, base_dir))
-    decoded = ingest.decoded_uploads(spark, base_dir)
-    uploads = tables.upload_files(spark, base_dir).select("upload_id", "file_name")
-    headers = upload_headers(decoded).join(uploads, "upload_id")
-    eligible = F.lit(True)
-    for name in raw.RAW.required_headers:
-        eligible = eligible & F.coalesce(F.array_contains("header", name), F.lit(False))
-    workbook = ~F.lower("file_name").endswith(".csv")
-    ok = headers.where(eligible & workbook & (F.col("status") != "unreadable")).select("upload_id", "header")
-    records = decoded.join(ok, "upload_id").where(F.col("record_no") > 0)
+def _workbook_rows(spark: SparkSession, base_dir: str, exports: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows as read of those ``exports`` that are eligible workbooks, landed or uploaded, and the ids of these."""
+    files = jobs.files(spark, base_dir).join(exports, "export_id", "left_semi")
+    landed_ids = raw.eligible_exports(files)
+    decoded = ingest.decoded_uploads(spark, base_dir, exports)
+    names = tables.upload_files(spark, base_dir).select("upload_id", "file_name")
+    headers = upload_headers(decoded).where(F.col("status") != UNREADABLE).join(names, "upload_id")
+    is_csv = F.lower("file_name").endswith(".csv")
+    workbooks = headers.withColumn("file_format", F.when(is_csv, "csv").otherwise("xlsx"))
+    uploaded = headers.join(raw.eligible_exports(workbooks), "export_id", "left_semi").select("upload_id", "export_id", "header")
+    records = decoded.where(F.col("record_no") > 0).join(uploaded.drop("export_id"), "upload_id")
 
     def cell(canonical: str):
         pos = F.array_position("header", F.lit(canonical))
@@ -188,20 +179,25 @@ def _raw_sources(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("record_no").alias("row_no"),
         *[cell(c).alias(COLUMN_OF[c]) for c in CANONICAL],
     )
-    return landed.unionByName(raw.raw_rows(rows))
+    landed = jobs.landed(spark, base_dir).join(landed_ids, "export_id", "left_semi").select(*rows.columns)
+    return landed.unionByName(rows), landed_ids.unionByName(uploaded.select("export_id"))
 
 
 def cli_report_runs(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Serve every command-line request with the raw profile, or mark it failed."""
+    """Serve every command-line request with the raw profile, or mark it failed.
+
+    A workbook that may be read and holds no rows is served, with counts of zero.
+    """
     runs = distinct_runs(tables.report_runs(spark, base_dir), "cli")
     folder = out_dir or run_dir(spark, "cli_report_runs")
-    requested = runs.select("export_id").distinct()
     # Every report table reads the requested exports' raw rows: build them once.
     raw_path = os.path.join(folder, "raw_events")
-    write_by_export(_raw_sources(spark, base_dir).join(requested, "export_id", "left_semi"), raw_path)
+    as_read, eligible = _workbook_rows(spark, base_dir, runs.select("export_id").distinct())
+    write_by_export(raw.raw_rows(as_read), raw_path)
     rows = read_by_export(spark, raw_path, jobs.CLEAN_SCHEMA).select(*CLEAN_COLUMNS)
-    kpis = raw.kpi_summary_raw(rows).withColumn("_ok", F.lit(True))
-    joined = runs.join(kpis, "export_id", "left")
+    valid = eligible.join(raw.failed_exports(raw.parsed_rows(as_read)), "export_id", "left_anti")
+    kpis = metrics.finish_kpis(valid.join(raw.kpi_summary_raw(rows), "export_id", "left"), "export_id")
+    joined = runs.join(kpis.withColumn("_ok", F.lit(True)), "export_id", "left")
     ok = F.col("_ok").isNotNull()
     account = F.coalesce(F.col("account_input"), filename_account(F.col("export_id")))
     default_path = F.concat(F.replace(account, F.lit(" "), F.lit("_")), F.lit(REPORT_NAME_SUFFIX + ".pdf"))
@@ -217,7 +213,7 @@ def cli_report_runs(spark: SparkSession, base_dir: str, out_dir: str | None = No
     out = spark.read.parquet(os.path.join(folder, "runs"))
     paths = out.where(F.col("status") == "ok").select("export_id", "report_path").distinct()
     report = {
-        "kpi_summary": raw.kpi_summary_raw(rows),
+        "kpi_summary": out.where(F.col("status") == "ok").select("export_id", *RUN_KPIS).distinct(),
         "monthly_opens": raw.monthly_opens(rows),
         "top_products": raw.top_products_raw(rows),
         "top_reports": raw.top_reports_raw(rows),
@@ -225,9 +221,7 @@ def cli_report_runs(spark: SparkSession, base_dir: str, out_dir: str | None = No
         "top_readers": raw.top_readers_raw(rows),
     }
     for name, df in report.items():
-        df.join(paths, "export_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "report_path"
-        ).parquet(os.path.join(folder, name))
+        write_grouped(df.join(paths, "export_id"), os.path.join(folder, name), ["report_path"])
     return out
 
 

@@ -14,6 +14,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -27,9 +28,8 @@ def shared_dir(spark: SparkSession) -> str:
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
-    path = tempfile.mkdtemp(prefix="readlens-")
-    spark.conf.set(CHECKPOINT_CONF, path)
-    return path
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="readlens-"))
+    return str(spark.sparkContext.getCheckpointDir())
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -45,45 +45,70 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_dir(spark), "readlens", job, uuid.uuid4().hex)
 
 
-def write_by_export(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
-    """Write ``df`` partitioned by ``export_id``.
+# Text formats keep every digit of a time and all white space, and CSV tells a null (\N) from an empty text.
+TEXT_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+CSV_OPTIONS = TEXT_OPTIONS | {
+    "header": "true",
+    "nullValue": "\\N",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+FORMAT_OPTIONS = {"parquet": {}, "json": TEXT_OPTIONS, "csv": CSV_OPTIONS}
 
-    Rows are range-partitioned on ``export_id`` and their ``row_no`` or ``rank``: the sampled ranges split a very large export
-    over several writers instead of one, and each writer holds a few exports, so
-    files stay few and large. ``partitionOverwriteMode=dynamic`` makes an
-    overwrite replace only the exports present in ``df``.
+
+def write_grouped(df: DataFrame, path: str, keys: list[str], fmt: str = "parquet") -> None:
+    """Write ``df`` partitioned by ``keys``, replacing only the partitions present in it.
+
+    The rebalance hint brings a partition's rows together, so files stay few and
+    large, and lets adaptive execution split a very large one over several writers.
     """
-    keys = ["export_id", *[c for c in ("row_no", "rank") if c in df.columns]]
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    writer = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .write.mode(mode)
+    order = [*keys, *[c for c in ("row_no", "rank") if c in df.columns]]
+    (
+        df.hint("rebalance", *keys)
+        .sortWithinPartitions(*order)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("export_id")
+        .partitionBy(*keys)
+        .options(**FORMAT_OPTIONS[fmt])
+        .format(fmt)
+        .save(path)
     )
-    if fmt == "csv":
-        writer.option("header", True).option("escape", '"').csv(path)
-    elif fmt == "json":
-        writer.json(path)
-    else:
-        writer.parquet(path)
+
+
+def write_by_export(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write ``df`` partitioned by ``export_id``, replacing only the exports present in it."""
+    write_grouped(df, path, ["export_id"], fmt)
+
+
+def empty_exports(spark: SparkSession, exports: DataFrame, path: str, schema: StructType, fmt: str) -> None:
+    """Overwrite with no rows those of ``exports`` that a table of :func:`write_by_export` still holds.
+
+    An overwrite by partition leaves a partition alone when it gets no rows.
+    """
+    if not path_exists(spark, path):
+        return
+    held = read_by_export(spark, path, schema, fmt).select("export_id", F.col("_metadata.file_path").alias("file"))
+    folder = F.regexp_extract("file", "^(.*)/[^/]*$", 1)
+    stale = held.join(exports, "export_id", "left_semi").select(folder.alias("folder")).distinct()
+    columns = StructType([f for f in schema.fields if f.name != "export_id"])
+    nothing = spark.createDataFrame([], columns)
+    jvm = spark.sparkContext._jvm
+    for row in stale.toLocalIterator():
+        decoded = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(row["folder"])).toString()
+        nothing.write.mode("overwrite").options(**FORMAT_OPTIONS[fmt]).format(fmt).save(decoded)
 
 
 def read_by_export(
     spark: SparkSession, path: str, schema: StructType | str | None = None, fmt: str = "parquet"
 ) -> DataFrame:
     """Read a table written by :func:`write_by_export`, ``export_id`` restored as text."""
-    reader = spark.read.option("basePath", path)
+    reader = spark.read.option("basePath", path).options(**FORMAT_OPTIONS[fmt])
     if schema is not None:
         reader = reader.schema(schema)
     if fmt == "csv":
-        df = reader.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
-    elif fmt == "json":
-        df = reader.json(path)
-    else:
-        df = reader.parquet(path)
-    return df
+        reader = reader.option("multiLine", True)
+    return reader.format(fmt).load(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -110,13 +135,4 @@ def replace_partitions(
         stage = os.path.join(staging_root, uuid.uuid4().hex)
         rows.write.parquet(stage)
         rows = spark.read.parquet(stage)
-    keys = [*partition_cols, *[c for c in ("row_no",) if c in rows.columns]]
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (
-        rows.repartitionByRange(parts, *keys)
-        .sortWithinPartitions(*keys)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(table)
-    )
+    write_grouped(rows, table, partition_cols)

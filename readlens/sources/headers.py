@@ -76,10 +76,15 @@ def header_status(header: Column) -> Column:
     return status_of(bound_names(header))
 
 
+def renamed_cells(trimmed: Column, bound: Column) -> Column:
+    """The header cells that binding renamed, as written but for padding."""
+    pairs = F.arrays_zip(trimmed.alias("t"), bound.alias("b"))
+    return F.transform(F.filter(pairs, lambda p: p["t"] != p["b"]), lambda p: p["t"])
+
+
 def bind_headers(files: DataFrame) -> DataFrame:
-    """``export_id, trimmed, bound`` per export, each array computed once in its own projection."""
-    trimmed = files.select("export_id", trimmed_cells(F.col("header")).alias("trimmed"))
-    return trimmed.select("export_id", "trimmed", _bind(F.col("trimmed")).alias("bound"))
+    """``files`` with their header cells ``trimmed`` and ``bound``, each array computed once in its own projection."""
+    return files.withColumn("trimmed", trimmed_cells(F.col("header"))).withColumn("bound", _bind(F.col("trimmed")))
 
 
 def check_headers(files: DataFrame) -> DataFrame:
@@ -88,12 +93,10 @@ def check_headers(files: DataFrame) -> DataFrame:
     Returns ``export_id, status, renamed, missing`` with one row per input row.
     """
     bound = bind_headers(files)
-    pairs = F.arrays_zip(F.col("trimmed").alias("t"), F.col("bound").alias("b"))
-    renamed = F.transform(F.filter(pairs, lambda p: p["t"] != p["b"]), lambda p: p["t"])
     return bound.select(
         "export_id",
         status_of(F.col("bound")).alias("status"),
-        renamed.alias("renamed"),
+        renamed_cells(F.col("trimmed"), F.col("bound")).alias("renamed"),
         missing_names(F.col("bound")).alias("missing"),
     )
 
