@@ -1,41 +1,29 @@
 """Learned views of reader behaviour: who is about to lapse, and what each reader may open next.
 
-Both are trained on the cleaned open history of all exports with Spark ML, so
-training data, fitting and scoring stay distributed.
+Both learn from the cleaned open history of all exports, and training data, fitting
+and scoring stay distributed.
 
 * Lapse: a reader-month panel (one row per reader and month from the reader's
   first open to the export's last month) with recent-activity features; the
   label says whether the following month had no opens. A logistic regression
   is fitted on every month whose next month is known and scores each reader's
   latest month.
-* Recommendations: implicit-feedback ALS on (reader, title) open counts, plus
-  a title-popularity prior.
-  Readers are scored against the title factors in chunks whose size is
-  checked before they are broadcast, so scoring never forms a reader x title
-  join; each reader keeps its best unseen titles.
+* Recommendations: titles ranked per export by how many read them there, smoothed
+  with their popularity over all exports; each reader gets the best unread ones.
 """
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from readlens.config import DEFAULT, CleanConfig
 from readlens.operators.metrics import is_click, is_open
-
-# The scoring functions run inside Python tasks; pickling them by value lets
-# executors run them without the package being installed there.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from readlens.operators.rankings import rank_large_groups
 
 LAPSE_FEATURES = (
     "opens_m0",
@@ -130,135 +118,59 @@ def reader_lapse_prediction(clean: DataFrame, cfg: CleanConfig = DEFAULT, thresh
 
 # --- recommendations ------------------------------------------------------------------------------
 
-# Title factors are broadcast to the scoring tasks in chunks of at most this
-# many titles (8 factors each: about 1 MB per chunk).
-TITLE_CHUNK = 16_384
+# How many readers the titles' popularity over all exports counts for, beside an export's own readers.
+# Chosen on readers' last but one opens.
+PRIOR_READERS = 300.0
 
 
-def dense_ids(df: DataFrame, key: list[str], name: str, buckets: int = 256) -> DataFrame:
-    """Number the distinct ``key`` values 0..n-1 without sending them all to one task.
+def first_ranks(groups: DataFrame, last: Column, k: int) -> DataFrame:
+    """Each row of ``groups`` once for every rank from 1 to ``last + k``."""
+    return groups.withColumn("rank", F.explode(F.sequence(F.lit(1), (last + k).cast("int"))))
 
-    Keys are hashed into ``buckets`` groups; per-group counts give each group
-    an offset (a running sum over ``buckets`` rows), and ``row_number`` inside
-    each group adds the position.
-    """
-    distinct = df.select(*key).distinct().withColumn("_b", F.pmod(F.xxhash64(*key), F.lit(buckets)))
-    sizes = distinct.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).select("_b", "_off")
-    ranked = distinct.withColumn("_r", F.row_number().over(Window.partitionBy("_b").orderBy(*key)))
-    return ranked.join(offsets, "_b").select(*key, (F.col("_off") + F.col("_r") - 1).cast("int").alias(name))
 
+def title_ranking(read: DataFrame, k: int) -> DataFrame:
+    """Each export's titles by likely interest: ``export_id, report_title, score, rank``.
 
-def interactions(clean: DataFrame, cfg: CleanConfig = DEFAULT) -> DataFrame:
-    """Opens per (export, lower-cased email, title)."""
-    return (
-        clean.where(is_open(cfg))
-        .select("export_id", F.lower("contact_email").alias("reader"), "report_title")
-        .groupBy("export_id", "reader", "report_title")
-        .agg(F.count(F.lit(1)).cast("float").alias("opens"))
+    ``read`` holds one row per reader and title. A title's score is its share of reading in
+    the export, drawn towards its share in all exports. Besides the titles read there, an
+    export gets the ``k`` most popular others: of the first ``k + n`` titles overall, at
+    least ``k`` are not among its own ``n``.
+    """
+    local = read.groupBy("export_id", "report_title").agg(F.count(F.lit(1)).alias("readers"))
+    sizes = local.groupBy("export_id").agg(F.sum("readers").alias("size"), F.count(F.lit(1)).alias("n_titles"))
+    overall = local.groupBy("report_title").agg(F.sum("readers").alias("everywhere"))
+    total = overall.agg(F.sum("everywhere")).first()[0] or 1
+    ranked = rank_large_groups(overall.withColumn("_all", F.lit(0)), "_all", [F.desc("everywhere"), F.asc("report_title")])
+    popular = first_ranks(sizes, F.col("n_titles"), k).join(ranked.drop("_all"), "rank")
+    others = (
+        popular.join(local, ["export_id", "report_title"], "left_anti")
+        .withColumn("_n", F.row_number().over(Window.partitionBy("export_id").orderBy("rank")))
+        .where(F.col("_n") <= k)
+        .select("export_id", "report_title", F.lit(0).cast("bigint").alias("readers"), "size", "everywhere")
     )
-
-
-def fit_recommender(events: DataFrame, rank: int = 8, seed: int = 7):
-    als = ALS(
-        userCol="reader_id",
-        itemCol="title_id",
-        ratingCol="opens",
-        implicitPrefs=True,
-        rank=rank,
-        maxIter=15,
-        regParam=0.1,
-        alpha=40.0,
-        coldStartStrategy="drop",
-        seed=seed,
+    own = local.join(sizes.drop("n_titles"), "export_id").join(overall, "report_title")
+    expected = F.col("everywhere") / F.lit(total) * PRIOR_READERS
+    scored = own.select(*others.columns).unionByName(others).select(
+        "export_id", "report_title", ((F.col("readers") + expected) / (F.col("size") + PRIOR_READERS)).alias("score")
     )
-    return als.fit(events)
-
-
-def _top_k_scorer(item_ids: np.ndarray, item_factors: np.ndarray, item_prior: np.ndarray, k: int):
-    def score(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            users = np.stack(pdf["features"].to_numpy())
-            scores = users @ item_factors.T + item_prior
-            for i, seen in enumerate(pdf["seen"]):
-                if seen is not None and len(seen):
-                    mask = np.isin(item_ids, np.asarray(seen))
-                    scores[i, mask] = -np.inf
-            kk = min(k, scores.shape[1])
-            top = np.argpartition(-scores, kk - 1, axis=1)[:, :kk]
-            rows = []
-            for i, uid in enumerate(pdf["reader_id"]):
-                for j in top[i]:
-                    if np.isfinite(scores[i, j]):
-                        rows.append((int(uid), int(item_ids[j]), float(scores[i, j])))
-            yield pd.DataFrame(rows, columns=["reader_id", "title_id", "score"])
+    return rank_large_groups(scored, "export_id", [F.desc("score"), F.asc("report_title")])
 
-    return score
 
+def report_recommendations(clean: DataFrame, k: int = 5, cfg: CleanConfig = DEFAULT) -> DataFrame:
+    """For every reader (export and lower-cased email), the k titles they are likeliest to open next.
 
-def recommend(model, events: DataFrame, k: int = 5, prior_weight: float = 0.0) -> DataFrame:
-    """Top-k unseen titles per reader; ``reader_id, title_id, score``.
-
-    The score is the ALS preference plus ``prior_weight`` times the title's
-    share-of-opens prior (log opens scaled to [0, 1]), which ranks the few
-    heavily read titles sensibly for readers with little history.
+    A reader who has read n titles meets the first ``k + n`` of the export's ranking only,
+    since at least k of these are new to them; so the work grows with what was read, not
+    with readers times titles.
     """
-    users = model.userFactors.withColumnRenamed("id", "reader_id")
-    seen = events.groupBy("reader_id").agg(F.collect_set("title_id").alias("seen"))
-    users = users.join(seen, "reader_id", "left")
-    popularity = events.groupBy("title_id").agg(F.log1p(F.sum("opens")).alias("_p"))
-    top = popularity.agg(F.max("_p")).first()[0] or 1.0
-    items = model.itemFactors.select(F.col("id").alias("title_id"), "features").join(
-        popularity.select("title_id", (F.col("_p") / F.lit(top) * F.lit(prior_weight)).alias("prior")),
-        "title_id",
-        "left",
-    )
-    n_items = items.count()
-    spark = events.sparkSession
-    parts = []
-    for start in range(0, max(n_items, 1), TITLE_CHUNK):
-        chunk = items.where((F.col("title_id") >= start) & (F.col("title_id") < start + TITLE_CHUNK)).toPandas()
-        if chunk.empty:
-            continue
-        ids = chunk["title_id"].to_numpy()
-        factors = np.stack(chunk["features"].to_numpy())
-        prior = chunk["prior"].fillna(0.0).to_numpy()
-        scorer = _top_k_scorer(ids, factors, prior, k)
-        parts.append(users.mapInPandas(scorer, "reader_id int, title_id int, score double"))
-    if not parts:
-        return spark.createDataFrame([], "reader_id int, title_id int, score double")
-    scored = parts[0]
-    for p in parts[1:]:
-        scored = scored.unionByName(p)
-    w = Window.partitionBy("reader_id").orderBy(F.desc("score"), "title_id")
-    return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-
-
-# Weight of the title-popularity prior added to the ALS preference; chosen on
-# held-out next opens, where a few heavily read titles dominate.
-PRIOR_WEIGHT = 5.0
-
-
-def report_recommendations(clean: DataFrame, k: int = 5, cfg: CleanConfig = DEFAULT) -> DataFrame:
-    """For every reader (export and lower-cased email), the k titles they are likeliest to open next."""
-    opens = interactions(clean, cfg)
-    readers = dense_ids(opens, ["export_id", "reader"], "reader_id")
-    titles = dense_ids(opens, ["report_title"], "title_id")
-    events = opens.join(readers, ["export_id", "reader"]).join(titles, "report_title").persist()
-    model = fit_recommender(events.select("reader_id", "title_id", "opens"))
-    recs = recommend(model, events, k, PRIOR_WEIGHT)
-    return (
-        recs.join(readers, "reader_id")
-        .join(titles, "title_id")
-        .select(
-            "export_id",
-            F.col("reader").alias("contact_email"),
-            F.col("rank").cast("int").alias("rank"),
-            "report_title",
-            "score",
-        )
+    read = (
+        clean.where(is_open(cfg))
+        .select("export_id", F.lower("contact_email").alias("contact_email"), "report_title")
+        .distinct()
     )
+    reader = ["export_id", "contact_email"]
+    readers = read.groupBy(*reader).agg(F.count(F.lit(1)).alias("n_read"))
+    met = first_ranks(readers, F.col("n_read"), k).join(title_ranking(read, k), ["export_id", "rank"])
+    new = met.join(read, [*reader, "report_title"], "left_anti")
+    best = F.row_number().over(Window.partitionBy(*reader).orderBy("rank"))
+    return new.withColumn("rank", best).where(F.col("rank") <= k).select(*reader, "rank", "report_title", "score")

@@ -58,5 +58,15 @@ def test_recommendations_find_held_out_next_open(spark, sf001):
         top = [t for t in popular if t not in set(r["s"])][:5]
         base += truth[(r[0], r[1])] in top
     assert n > 0
-    assert hits / n >= 0.8 * base / len(readers)
+    assert hits / n >= 0.95 * base / len(readers)
     assert recs.groupBy("export_id", "contact_email").count().where("count > 5").count() == 0
+
+
+def test_recommendations_fill_up_with_titles_of_other_exports(spark):
+    rows = [("a", "X@x", t) for t in "pq"] + [("a", "y@x", "p")] + [("b", f"{i}@x", t) for i in range(3) for t in "prs"]
+    opens = spark.createDataFrame(rows, "export_id string, contact_email string, report_title string")
+    recs = learning.report_recommendations(opens.withColumn("event_action", F.lit("initial_open")), k=2).collect()
+    got = {}
+    for r in sorted(recs, key=lambda r: r["rank"]):
+        got.setdefault((r["export_id"], r["contact_email"]), []).append(r["report_title"])
+    assert got == {("a", "x@x"): ["r", "s"], ("a", "y@x"): ["r", "s"]} | {("b", f"{i}@x"): ["q"] for i in range(3)}
