@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from readlens.plans import ingest, jobs, learning, runs
+from readlens.plans import ingest, jobs, learning, revisions, runs
 from readlens.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -91,4 +91,9 @@ JOBS: dict[str, Job] = {
     "streaming_upload_ingest": streaming.streaming_upload_ingest,
     "reader_lapse_prediction": learning.reader_lapse_prediction,
     "report_recommendations": learning.report_recommendations,
+    "related_reports": jobs.related_reports_job,
+    "upload_quality_notes": ingest.upload_quality_notes_job,
+    "account_report_bundle_raw": runs.account_report_bundle_raw,
+    "report_reissue_check": revisions.report_reissue_check,
+    "corrected_exports": revisions.corrected_exports,
 }

@@ -7,7 +7,7 @@ shuffles by a fine-grained key rather than by export.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from readlens.config import DEFAULT, CleanConfig
@@ -152,3 +152,41 @@ def product_monthly_trend(clean: DataFrame, cfg: CleanConfig = DEFAULT) -> DataF
             F.count_distinct("export_id").cast("bigint").alias("exports"),
         )
     )
+
+
+def titles_read(clean: DataFrame, portal: DataFrame, cfg: CleanConfig = DEFAULT) -> DataFrame:
+    """One row per reader (export and lower-cased email) and title opened, in an export or on the portal."""
+    opened = clean.where(is_open(cfg)).select("export_id", "contact_email", "report_title")
+    both = opened.unionByName(portal.select(*opened.columns)).select(
+        "export_id",
+        F.lower(ws_trim("contact_email")).alias("contact_email"),
+        ws_trim("report_title").alias("report_title"),
+    )
+    return both.where((F.col("contact_email") != "") & (F.col("report_title") != "")).distinct()
+
+
+def related_reports(read: DataFrame, k: int = 5) -> DataFrame:
+    """For each title, the ``k`` others that most of its readers also opened.
+
+    ``read`` is :func:`titles_read`. Every two titles of a reader meet once, in one order,
+    and are counted before the shuffle; the counts then serve both titles.
+    """
+    reader = ["export_id", "contact_email"]
+    other = read.withColumnRenamed("report_title", "related_title")
+    pairs = (
+        read.join(other, reader)
+        .where(F.col("report_title") < F.col("related_title"))
+        .groupBy("report_title", "related_title")
+        .agg(F.count(F.lit(1)).alias("shared_readers"))
+    )
+    ways = F.array(
+        F.struct(F.col("report_title"), F.col("related_title")),
+        F.struct(F.col("related_title").alias("report_title"), F.col("report_title").alias("related_title")),
+    )
+    both = pairs.select(F.inline(ways), "shared_readers")
+    order = Window.partitionBy("report_title").orderBy(F.desc("shared_readers"), F.asc("related_title"))
+    best = both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    readers = read.groupBy("report_title").agg(F.count(F.lit(1)).alias("_readers"))
+    return best.join(readers, "report_title").select(
+        "report_title", "rank", "related_title", "shared_readers", (F.col("shared_readers") / F.col("_readers")).alias("share")
+    )

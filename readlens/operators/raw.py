@@ -23,12 +23,23 @@ from readlens.operators.rankings import top_values
 RAW_DEDUP_KEY = ("export_id", "contact_email", "event_action", "report_title", "event_ts")
 
 
-def eligible_exports(files: DataFrame, cfg: RawConfig = RAW) -> DataFrame:
-    """Workbook exports whose header holds every required name exactly as written."""
+def check_exports(files: DataFrame, cfg: RawConfig = RAW) -> DataFrame:
+    """``export_id, reason``: why the raw profile leaves an export out, null if it takes it.
+
+    It takes workbooks whose header holds every required name exactly as written.
+    """
     has_all = F.lit(True)
     for name in cfg.required_headers:
         has_all = has_all & F.array_contains("header", name)
-    return files.where(F.col("file_format").isin(*cfg.eligible_formats) & has_all).select("export_id")
+    reason = F.when(~F.col("file_format").isin(*cfg.eligible_formats), F.lit("not_workbook")).when(
+        ~F.coalesce(has_all, F.lit(False)), F.lit("missing")
+    )
+    return files.select("export_id", reason.alias("reason"))
+
+
+def eligible_exports(files: DataFrame, cfg: RawConfig = RAW) -> DataFrame:
+    """``export_id`` of every export that the raw profile takes."""
+    return check_exports(files, cfg).where(F.col("reason").isNull()).select("export_id")
 
 
 def parsed_rows(rows: DataFrame) -> DataFrame:
@@ -48,10 +59,15 @@ def failed_exports(parsed: DataFrame) -> DataFrame:
     return parsed.groupBy("export_id").agg(F.max("_bad").alias("_failed")).where(F.col("_failed")).select("export_id")
 
 
+def accepted_rows(rows: DataFrame) -> DataFrame:
+    """Parsed rows of the exports that did not fail, duplicates included."""
+    parsed = parsed_rows(rows)
+    return parsed.join(failed_exports(parsed), "export_id", "left_anti")
+
+
 def raw_rows(rows: DataFrame) -> DataFrame:
     """Dedup and month over the rows of exports that did not fail."""
-    parsed = parsed_rows(rows)
-    good = parsed.join(failed_exports(parsed), "export_id", "left_anti")
+    good = accepted_rows(rows)
     w = Window.partitionBy(*RAW_DEDUP_KEY).orderBy("row_no")
     kept = good.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
     return kept.withColumn("month", F.trunc("event_ts", "month")).select(*CLEAN_COLUMNS)

@@ -285,6 +285,11 @@ def product_monthly_trend_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return engagement.product_monthly_trend(cleaned(spark, base_dir))
 
 
+def related_reports_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    read = engagement.titles_read(cleaned(spark, base_dir), tables.portal_reads(spark, base_dir))
+    return engagement.related_reports(read)
+
+
 # --- raw profile -----------------------------------------------------------------------------
 
 

@@ -17,14 +17,14 @@ from readlens.config import CANONICAL, COLUMN_OF, READER_NULL_TOKENS, REPORT_NAM
 from readlens.functions.labels import filename_account, report_name
 from readlens.operators import accounts as acc
 from readlens.operators import metrics, rankings, raw
-from readlens.operators.cleaning import CLEAN_COLUMNS, classify_rows, mark_duplicates, tag_rows
+from readlens.operators.cleaning import CLEAN_COLUMNS, classify_rows
 from readlens.plans import ingest, jobs
-from readlens.plans.report import account_report
+from readlens.plans.report import account_report, write_report_tables
 from readlens.plans.storage import read_by_export, run_dir, write_by_export, write_grouped
 from readlens.sources import tables
 from readlens.sources.decode import UNREADABLE
 from readlens.sources.headers import check_headers
-from readlens.sources.uploads import bind_records, upload_headers
+from readlens.sources.uploads import upload_headers
 
 CLASSIFIED_SCHEMA = jobs.CLEAN_SCHEMA + ", drop_reason string"
 
@@ -69,7 +69,7 @@ def _classified_exports(spark: SparkSession, base_dir: str, exports: DataFrame)
     landed = classify_rows(jobs.landed(spark, base_dir).join(exports, "export_id", "left_semi"), files)
     decoded = ingest.decoded_uploads(spark, base_dir, exports)
     headers = upload_headers(decoded)
-    uploaded = mark_duplicates(tag_rows(bind_records(decoded, headers)))
+    uploaded = ingest.classified_uploads(decoded, headers)
     columns = [*CLEAN_COLUMNS, "drop_reason"]
     checked = check_headers(files)
     return (
@@ -157,17 +157,27 @@ def report_name_collisions_job(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- command-line requests -------------------------------------------------------------------
 
 
-def _workbook_rows(spark: SparkSession, base_dir: str, exports: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows as read of those ``exports`` that are eligible workbooks, landed or uploaded, and the ids of these."""
-    files = jobs.files(spark, base_dir).join(exports, "export_id", "left_semi")
-    landed_ids = raw.eligible_exports(files)
+def _workbook_rows(
+    spark: SparkSession, base_dir: str, exports: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The raw profile's rows as read, and ``export_id, reason`` with why an export is left out (else null).
+
+    Covers landed and uploaded exports, only those of ``exports`` if given.
+    """
+    files = jobs.files(spark, base_dir)
+    if exports is not None:
+        files = files.join(exports, "export_id", "left_semi")
+    checked = raw.check_exports(files)
     decoded = ingest.decoded_uploads(spark, base_dir, exports)
     names = tables.upload_files(spark, base_dir).select("upload_id", "file_name")
-    headers = upload_headers(decoded).where(F.col("status") != UNREADABLE).join(names, "upload_id")
+    headers = upload_headers(decoded).join(names, "upload_id")
     is_csv = F.lower("file_name").endswith(".csv")
     workbooks = headers.withColumn("file_format", F.when(is_csv, "csv").otherwise("xlsx"))
-    uploaded = headers.join(raw.eligible_exports(workbooks), "export_id", "left_semi").select("upload_id", "export_id", "header")
-    records = decoded.where(F.col("record_no") > 0).join(uploaded.drop("export_id"), "upload_id")
+    readable = raw.check_exports(workbooks.where(F.col("status") != UNREADABLE))
+    unreadable = headers.where(F.col("status") == UNREADABLE).select("export_id", F.col("status").alias("reason"))
+    taken = readable.where(F.col("reason").isNull())
+    uploaded = headers.join(taken, "export_id", "left_semi").select("upload_id", "header")
+    records = decoded.where(F.col("record_no") > 0).join(uploaded, "upload_id")
 
     def cell(canonical: str):
         pos = F.array_position("header", F.lit(canonical))
@@ -179,8 +189,13 @@ def _workbook_rows(spark: SparkSession, base_dir: str, exports: DataFrame) -> tu
         F.col("record_no").alias("row_no"),
         *[cell(c).alias(COLUMN_OF[c]) for c in CANONICAL],
     )
-    landed = jobs.landed(spark, base_dir).join(landed_ids, "export_id", "left_semi").select(*rows.columns)
-    return landed.unionByName(rows), landed_ids.unionByName(uploaded.select("export_id"))
+    eligible = checked.where(F.col("reason").isNull())
+    landed = jobs.landed(spark, base_dir).join(eligible, "export_id", "left_semi").select(*rows.columns)
+    as_read = landed.unionByName(rows)
+    every = checked.unionByName(readable).unionByName(unreadable)
+    failed = raw.failed_exports(raw.parsed_rows(as_read)).select("export_id", F.lit("bad_date").alias("_failed"))
+    every = every.join(failed, "export_id", "left").select("export_id", F.coalesce("reason", "_failed").alias("reason"))
+    return as_read, every
 
 
 def cli_report_runs(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -192,10 +207,10 @@ def cli_report_runs(spark: SparkSession, base_dir: str, out_dir: str | None = No
     folder = out_dir or run_dir(spark, "cli_report_runs")
     # Every report table reads the requested exports' raw rows: build them once.
     raw_path = os.path.join(folder, "raw_events")
-    as_read, eligible = _workbook_rows(spark, base_dir, runs.select("export_id").distinct())
+    as_read, checked = _workbook_rows(spark, base_dir, runs.select("export_id").distinct())
     write_by_export(raw.raw_rows(as_read), raw_path)
     rows = read_by_export(spark, raw_path, jobs.CLEAN_SCHEMA).select(*CLEAN_COLUMNS)
-    valid = eligible.join(raw.failed_exports(raw.parsed_rows(as_read)), "export_id", "left_anti")
+    valid = checked.where(F.col("reason").isNull()).select("export_id")
     kpis = metrics.finish_kpis(valid.join(raw.kpi_summary_raw(rows), "export_id", "left"), "export_id")
     joined = runs.join(kpis.withColumn("_ok", F.lit(True)), "export_id", "left")
     ok = F.col("_ok").isNotNull()
@@ -225,5 +240,37 @@ def cli_report_runs(spark: SparkSession, base_dir: str, out_dir: str | None = No
     return out
 
 
+def account_report_bundle_raw(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The command-line report's tables of every export that it can serve, requested or not.
+
+    Each table is written under ``out_dir/<table>/export_id=<id>/`` (a fresh folder when not
+    given), so exports that share a report name stay apart, and the exports left out, with
+    the reason, under a fresh ``left_out`` folder of the run.
+    """
+    folder = run_dir(spark, "account_report_bundle_raw")
+    as_read, checked = _workbook_rows(spark, base_dir)
+    checked.write.parquet(f"{folder}/checked")
+    checked = spark.read.schema(checked.schema).parquet(f"{folder}/checked")
+    checked.where(F.col("reason").isNotNull()).write.parquet(f"{folder}/left_out")
+    write_by_export(raw.raw_rows(as_read), f"{folder}/raw_events")
+    rows = read_by_export(spark, f"{folder}/raw_events", jobs.CLEAN_SCHEMA)
+    products = raw.top_products_raw(rows)
+    report = {
+        "kpi_summary_raw": raw.kpi_summary_raw(rows),
+        "monthly_opens": raw.monthly_opens(rows),
+        "top_products_raw": products,
+        "product_share_raw": rankings.product_share(products),
+        "top_reports_raw": raw.top_reports_raw(rows),
+        "top_authors_raw": raw.top_authors_raw(rows),
+        "top_readers_raw": raw.top_readers_raw(rows),
+    }
+    served = checked.where(F.col("reason").isNull()).select("export_id")
+    written = write_report_tables(report, out_dir or f"{folder}/tables", exports=served)
+    account = filename_account(F.col("export_id"))
+    return written.select(
+        "export_id", "table_name", account.alias("account"), report_name(account).alias("report_name"), "n_rows"
+    )
+
+
 def cli_report_runs_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return cli_report_runs(spark, base_dir)

@@ -1,9 +1,9 @@
-"""Read export files straight from storage: CSV and XLSX files under one or more paths.
+"""Read export files straight from storage: CSV and XLSX files below a folder.
 
 Files are listed and read with Spark's ``binaryFile`` source (one row per
 file, bytes included) and then go through the same decode-and-bind job as
 uploads, so a folder of exports and a table of uploads give the same rows.
-The export's identifier is its decoded path.
+An export's identifier is its path below the folder.
 """
 
 from __future__ import annotations
@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from readlens.sources.uploads import ingest_uploads
 
 
-def file_table(spark: SparkSession, paths: list[str], glob: str = "*") -> DataFrame:
+def file_table(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """One row per file: ``upload_id, export_id, file_name, content, uploaded_at``."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(paths)
-    path = F.url_decode(F.regexp_replace("path", r"\+", "%2B"))
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    root = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(root).toString()
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(folder)
+    path = F.substring("path", len(root.rstrip("/")) + 2, 2**31 - 1)
     return files.select(
         F.xxhash64("path").alias("upload_id"),
         path.alias("export_id"),
@@ -27,6 +29,6 @@ def file_table(spark: SparkSession, paths: list[str], glob: str = "*") -> DataFr
     )
 
 
-def scan_exports(spark: SparkSession, paths: list[str], glob: str = "*") -> tuple[DataFrame, DataFrame]:
-    """``(rows, rejects)`` of every export file under ``paths``: rows bound to canonical columns."""
-    return ingest_uploads(file_table(spark, paths, glob))
+def scan_exports(spark: SparkSession, folder: str, glob: str = "*") -> tuple[DataFrame, DataFrame]:
+    """``(rows, rejects)`` of every export file below ``folder``: rows bound to canonical columns."""
+    return ingest_uploads(file_table(spark, folder, glob))

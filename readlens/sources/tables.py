@@ -16,6 +16,9 @@ READ_EVENTS = "read_events"
 EXPORT_FILES = "export_files"
 UPLOAD_FILES = "upload_files"
 REPORT_RUNS = "report_runs"
+REDELIVERIES = "redeliveries"
+REDELIVERED_EVENTS = "redelivered_events"
+PORTAL_READS = "portal_reads"
 
 SCAN_PARTITIONS = "spark.readlens.scanPartitions"
 
@@ -50,3 +53,15 @@ def upload_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def report_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, REPORT_RUNS)
+
+
+def redeliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, REDELIVERIES)
+
+
+def redelivered_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, REDELIVERED_EVENTS)
+
+
+def portal_reads(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, PORTAL_READS)

@@ -115,12 +115,13 @@ def test_missing_columns_and_ambiguous_header_are_rejected(spark):
 
 
 def test_folder_of_files_reads_like_uploads(spark, tmp_path):
-    (tmp_path / "Analytics_A+B Co.v2.csv").write_text(GOLDEN_CSV)
+    (tmp_path / "new").mkdir()
+    (tmp_path / "new" / "Analytics_A+B &%41 Co.v2.csv").write_text(GOLDEN_CSV)
     (tmp_path / "Analytics_Northwind.xlsx").write_bytes(_golden_as_workbook())
     from readlens.sources.files import scan_exports
 
-    rows, rejects = scan_exports(spark, [str(tmp_path)])
+    rows, rejects = scan_exports(spark, str(tmp_path))
     assert rejects.count() == 0
-    names = {r[0].rsplit("/", 1)[1] for r in rows.select("export_id").distinct().collect()}
-    assert names == {"Analytics_A+B Co.v2.csv", "Analytics_Northwind.xlsx"}
+    names = {r[0] for r in rows.select("export_id").distinct().collect()}
+    assert names == {"new/Analytics_A+B &%41 Co.v2.csv", "Analytics_Northwind.xlsx"}
     assert rows.count() == 17 + 16

@@ -9,7 +9,7 @@ from readlens.catalog import JOBS
 from readlens.operators import oracle
 from tests.compare import duck_rows, spark_rows
 
-TABLES = ("read_events", "export_files", "upload_files", "report_runs")
+TABLES = ("read_events", "export_files", "upload_files", "report_runs", "portal_reads")
 
 
 @pytest.fixture(scope="module")
