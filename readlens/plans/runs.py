@@ -245,9 +245,9 @@ def account_report_bundle_raw(spark: SparkSession, base_dir: str, out_dir: str |
 
     Each table is written under ``out_dir/<table>/export_id=<id>/`` (a fresh folder when not
     given), so exports that share a report name stay apart, and the exports left out, with
-    the reason, under a fresh ``left_out`` folder of the run.
+    the reason, under ``out_dir/left_out``.
     """
-    folder = run_dir(spark, "account_report_bundle_raw")
+    folder = out_dir or run_dir(spark, "account_report_bundle_raw")
     as_read, checked = _workbook_rows(spark, base_dir)
     checked.write.parquet(f"{folder}/checked")
     checked = spark.read.schema(checked.schema).parquet(f"{folder}/checked")
@@ -265,7 +265,7 @@ def account_report_bundle_raw(spark: SparkSession, base_dir: str, out_dir: str |
         "top_readers_raw": raw.top_readers_raw(rows),
     }
     served = checked.where(F.col("reason").isNull()).select("export_id")
-    written = write_report_tables(report, out_dir or f"{folder}/tables", exports=served)
+    written = write_report_tables(report, folder, exports=served)
     account = filename_account(F.col("export_id"))
     return written.select(
         "export_id", "table_name", account.alias("account"), report_name(account).alias("report_name"), "n_rows"

@@ -7,9 +7,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from readlens.catalog import JOBS
 from readlens.config import CANONICAL
 from readlens.plans.report import write_report_tables
-from readlens.plans.runs import cli_report_runs, web_report_runs
+from readlens.plans.runs import account_report_bundle_raw, cli_report_runs, web_report_runs
 from readlens.plans.storage import read_by_export
 from tests.xlsx import build_xlsx
 
@@ -74,6 +75,32 @@ def test_command_line_requests_for_uploads(spark, base_dir):
     assert (out[22]["total_opens"], out[22]["click_rate"], out[22]["date_min"]) == (0, 0.0, None)
 
 
+def test_bundle_serves_empty_workbooks_and_lists_the_exports_left_out(spark, base_dir, tmp_path):
+    folder = str(tmp_path / "bundle")
+    out = account_report_bundle_raw(spark, base_dir, folder).collect()
+    assert {(r["export_id"], r["report_name"], r["n_rows"]) for r in out} == {
+        ("up/Analytics_Empty.xlsx", "Empty_Readership_Report", 0)
+    }
+    assert len(out) == 7
+    left = {r["export_id"]: r["reason"] for r in spark.read.parquet(f"{folder}/left_out").collect()}
+    assert left == {
+        "up/Analytics_Made Up.xlsx": "bad_date",
+        "up/Analytics_Short.xlsx": "missing",
+        "up/Analytics_Broken.xlsx": "unreadable",
+    }
+
+
+def test_bundle_tables_equal_the_queries_of_landed_exports(spark, sf001, tmp_path):
+    folder = str(tmp_path / "bundle")
+    account_report_bundle_raw(spark, sf001, folder)
+    landed = spark.read.parquet(f"{sf001}/export_files.parquet").select("export_id")
+    for name in ("kpi_summary_raw", "monthly_opens", "product_share_raw", "top_readers_raw"):
+        expected = JOBS[name](spark, sf001)
+        back = read_by_export(spark, f"{folder}/{name}", expected.schema).join(landed, "export_id", "left_semi")
+        rows = [sorted(map(str, df.select(*expected.columns).collect())) for df in (back, expected)]
+        assert rows[0] == rows[1] and rows[0], name
+
+
 @pytest.mark.parametrize("fmt", ["parquet", "csv", "json"])
 def test_report_tables_read_back_as_written(spark, tmp_path, fmt):
     when = dt.datetime(2024, 1, 5, 10, 0, 0, 123456)
