@@ -189,11 +189,3 @@ class RawConfig:
 
 DEFAULT = CleanConfig()
 RAW = RawConfig()
-
-
-@dataclass(frozen=True)
-class StreamConfig:
-    """Parameters of the landing-stream jobs."""
-
-    lateness_days: int = 7
-    max_files_per_trigger: int = 1

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from readlens.config import DEFAULT, CleanConfig
 from readlens.operators.metrics import is_click, is_open
 from readlens.operators.rankings import rank_large_groups
+from readlens.plans.storage import ensure_checkpoint_dir
 
 LAPSE_FEATURES = (
     "opens_m0",
@@ -102,7 +103,8 @@ def lapse_probability(model, rows: DataFrame) -> DataFrame:
 
 def reader_lapse_prediction(clean: DataFrame, cfg: CleanConfig = DEFAULT, threshold: float = 0.5) -> DataFrame:
     """For each reader's latest month: probability and prediction of no opens next month."""
-    panel = reader_month_panel(clean, cfg).persist()
+    ensure_checkpoint_dir(clean.sparkSession)
+    panel = reader_month_panel(clean, cfg).checkpoint()
     model = lapse_model(panel.where(F.col("lapsed").isNotNull()))
     current = panel.where(F.col("month") == F.col("last_month"))
     scored = lapse_probability(model, current)

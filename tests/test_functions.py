@@ -123,8 +123,8 @@ def test_filename_account_and_report_name(spark):
     df = spark.createDataFrame([(p,) for p in paths], "p string")
     got = [r[0] for r in df.select(filename_account(F.col("p"))).collect()]
     assert got == ["A+B Co.v2", "plain", "Tanana Advisors", "Oskmar & Co"]
-    name = spark.createDataFrame([("Richardson Wealth",)], "a string").select(report_name(F.col("a"))).first()[0]
-    assert name == "Richardson_Wealth_Readership_Report"
+    name = spark.createDataFrame([("Fairhaven Wealth",)], "a string").select(report_name(F.col("a"))).first()[0]
+    assert name == "Fairhaven_Wealth_Readership_Report"
 
 
 def test_dates_before_a_line_break_are_no_dates(spark):
