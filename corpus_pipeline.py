@@ -14,7 +14,7 @@ from readlens.llm import language_id, toxicity
 from readlens.llm.exact_dedup import drop_exact_duplicates
 from readlens.llm.near_dedup import drop_near_duplicates
 from readlens.llm.packing import pack_documents
-from readlens.llm.queries import END_ID, SURE_LANGUAGE, TOXIC, labelled_texts, vocabulary
+from readlens.llm.queries import END_ID, TOXIC, labelled_texts, vocabulary
 from readlens.llm.tables import documents, stored
 
 
@@ -25,11 +25,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those far from every language of the corpus."""
-    detect = language_id.detector(language_id.learn(docs))
-    found = docs.withColumn("_found", detect(F.col("text")))
-    known = (F.col("_found.lang") != language_id.UNKNOWN) & (F.col("_found.score") >= SURE_LANGUAGE)
-    return found.where(known).drop("_found")
+    """Drop documents without letters and those that are long enough to be told from every language of the corpus."""
+    return docs.where(language_id.is_language(language_id.learn(docs))(F.col("text")))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

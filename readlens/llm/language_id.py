@@ -9,6 +9,10 @@ largest cosine with its own bundle.
 Prototypes are learned from a sample of at most ``SAMPLE`` documents on average; whole
 texts are read, in training and in prediction.
 
+The cosine also grows with the number of different runs in a text, so a few words of any
+language may be as far from its prototype as random letters are. Only a text of many
+different runs can be told to be in none of the languages.
+
 Defined cases: a text that is null or has no letter is ``und`` with score 0; letters
 never seen in training have vectors like any other; ties go to the language that sorts
 first; without training documents every text is ``und``.
@@ -29,6 +33,8 @@ WIDTH = 512
 RUN = 3
 SAMPLE = 20_000
 UNKNOWN = "und"
+FAR = 0.2  # a cosine that random letters stay below, and texts of TELLING_RUNS in a known language do not
+TELLING_RUNS = 64
 SLICE = 4096  # runs bound at a time, so that long texts need no more memory
 
 BUNDLES = "lang string, bundle array<double>"
@@ -127,3 +133,32 @@ def detector(prototypes: dict[str, np.ndarray]) -> Callable[[Column], Column]:
             yield pd.DataFrame(found, columns=["lang", "score"])
 
     return detect
+
+
+def is_language(prototypes: dict[str, np.ndarray]) -> Callable[[Column], Column]:
+    """A column function from text to whether it has letters and may be in one of the languages.
+
+    False only without letters, or when a text of at least ``TELLING_RUNS`` runs is far from every
+    prototype. Runs count by their evenness, as a word repeated a thousand times tells no more than
+    the word. Without prototypes every text with letters may be in a language.
+    """
+    matrix = np.array(list(prototypes.values())).reshape(-1, WIDTH)
+
+    @F.pandas_udf("boolean")
+    def check(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        letters = Letters()
+
+        def may_be(text: str | None) -> bool:
+            bundle = letters.bundle(text)
+            if bundle is None or not len(matrix):
+                return bundle is not None
+            length = np.linalg.norm(bundle).clip(1e-9)
+            if (matrix @ bundle).max() >= FAR * length:
+                return True
+            # Run vectors are nearly orthogonal, so this is (sum of counts)^2 / sum of squared counts.
+            return WIDTH * (sum(map(str.isalpha, text.lower())) / length) ** 2 < TELLING_RUNS
+
+        for batch in batches:
+            yield pd.Series([may_be(text) for text in batch], dtype=bool)
+
+    return check

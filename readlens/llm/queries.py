@@ -22,7 +22,6 @@ from readlens.sources.tables import read_table
 SITE_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
 SHARDS = 24
 TOXIC = 0.5
-SURE_LANGUAGE = 0.2
 END_ID = 2
 
 

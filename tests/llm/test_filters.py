@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_unknown_language
 from readlens.llm import language_id, toxicity
 from readlens.llm.license_scan import TEMPLATES, Templates, scan_licenses
 from readlens.llm.queries import SITE_RULES, document_languages, document_toxicity, labelled_texts
@@ -127,3 +129,22 @@ def test_shards_match_the_mixture(spark):
         assert (r["size"], r["text_crc32"]) == (len(text) + 8, zlib.crc32(text))
     assert mixture_shards(docs.limit(0), 24).count() == 0
     assert {r["slot"] for r in mixture_shards(docs.limit(3), 24).collect()} == {0}
+
+
+def test_short_documents_of_every_language_stay(spark):
+    taught = {
+        "de": "der Regen fällt auf die kleine Stadt und niemand geht heute durch die nassen Straßen nach Hause",
+        "en": "the rain falls on the little town and nobody walks home through the wet streets this evening",
+        "es": "la lluvia cae sobre la pequeña ciudad y nadie vuelve a casa por las calles mojadas esta tarde",
+        "fr": "la pluie tombe sur la petite ville et personne ne rentre chez soi par les rues mouillées ce soir",
+    }
+    short = ["Avec.", "Oui.", "Sí, claro.", "Gracias.", "Jawohl!", "Guten Abend zusammen.", "Why?", "Quick brown fox.", "A.", "Yes " * 500]
+    rng = random.Random(3)
+    noise = " ".join("".join(rng.choices("bcdfghjklmnpqrstvwxz", k=6)) for _ in range(200))  # made-up letters in no language
+    rows = [(i, text, lang) for i, (lang, text) in enumerate(taught.items())]
+    rows += [(10 + i, text, None) for i, text in enumerate(short)] + [(90, noise, None), (91, "12 !?", None), (92, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r["doc_id"] for r in drop_unknown_language(spark, docs, "").collect()}
+    assert kept == {r[0] for r in rows if r[0] < 90}
+    unlabelled = drop_unknown_language(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
+    assert unlabelled.count() == len(rows) - 2
