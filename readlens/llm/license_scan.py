@@ -8,7 +8,8 @@ first words that no match can miss; passages outside the size bounds are never c
 
 Defined cases: null, empty and one-word texts have no bigrams and match nothing; a text
 that holds a notice several times yields each place; when several templates match words in
-common, the surest one counts, then the longest.
+common, the one that explains most of them counts. A licence of a certain version matches only
+passages that name this version, so an unlisted one is not taken for its neighbour.
 """
 
 from __future__ import annotations
@@ -26,17 +27,75 @@ from pyspark.sql.pandas.types import from_arrow_schema
 THRESHOLD = 0.75
 WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
 
-# Notices by SPDX identifier, as projects and pages print them.
+
+def by_version(name: str, versions: list[str], notices: list[str]) -> dict[str, list[str]]:
+    """``notices`` for each version of a licence, and without the parts in brackets for none.
+
+    ``#`` stands for the version's number, ``%`` for the number without a final ``.0``.
+    """
+    found = {name: [re.sub(r"\[.*?\]", "", notice) for notice in notices]}
+    for version in versions:
+        short = version.removesuffix(".0")
+        found[f"{name}-{version}"] = [re.sub(r"[\[\]]", "", n).replace("#", version).replace("%", short) for n in notices]
+    return {name: list(dict.fromkeys(texts)) for name, texts in found.items()}
+
+
+def gnu(name: str, title: str, versions: list[str], work: str = "program") -> dict[str, list[str]]:
+    return by_version(
+        name,
+        versions,
+        [
+            f"Licensed under the GNU {title}[, version %].",
+            f"Licensed under the GNU {title}[, version #].",
+            f"[This work is ]Licensed under the GNU {title}[, version %].",
+            f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {title} "
+            "as published by the Free Software Foundation[, either version % of the License, or (at your option) any "
+            "later version].",
+        ],
+    )
+
+
+def creative_commons() -> dict[str, list[str]]:
+    found: dict[str, list[str]] = {}
+    for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
+        for versions, scope, no_changes in (
+            (["1.0", "2.0", "2.5"], "Generic", "NoDerivs"),
+            (["3.0"], "Unported", "NoDerivs"),
+            (["4.0"], "International", "NoDerivatives"),
+        ):
+            parts = {"BY": "Attribution", "SA": "ShareAlike", "NC": "NonCommercial", "ND": no_changes}
+            title = "-".join(parts[part] for part in kind.split("-"))
+            found |= by_version(
+                f"CC-{kind}",
+                versions,
+                [
+                    f"Licensed under CC {kind}[ #].",
+                    f"Licensed under a Creative Commons {title}[ # {scope}] License.",
+                    f"[This work is ]Licensed under a Creative Commons {title}[ # {scope}] License.",
+                ],
+            )
+    return found
+
+
+# Notices by SPDX identifier, as projects and pages print them. An identifier without its
+# version stands for notices that name none, or one that is not listed.
 TEMPLATES = {
-    "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
-        "compliance with the License. You may obtain a copy of the License at "
-        "http://www.apache.org/licenses/LICENSE-2.0. Unless required by applicable law or agreed to in writing, "
-        "software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR "
-        "CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing "
-        "permissions and limitations under the License.",
-    ],
+    "LicenseRef-All-Rights-Reserved": ["All rights reserved."],
+    **by_version("Apache", ["1.0", "1.1", "2.0"], ["Licensed under the Apache License[, Version #]."]),
+    **by_version(
+        "MPL",
+        ["1.0", "1.1", "2.0"],
+        [
+            "Licensed under the Mozilla Public License[, version #].",
+            "This Source Code Form is subject to the terms of the Mozilla Public License[, v. #].",
+        ],
+    ),
+    **by_version("EPL", ["1.0", "2.0"], ["Licensed under the Eclipse Public License[, version #]."]),
+    **gnu("GPL", "General Public License", ["1.0", "2.0", "3.0"]),
+    **gnu("LGPL", "Lesser General Public License", ["2.0", "2.1", "3.0"], "library"),
+    **gnu("AGPL", "Affero General Public License", ["1.0", "3.0"]),
+    **gnu("GFDL", "Free Documentation License", ["1.1", "1.2", "1.3"], "document"),
+    **creative_commons(),
     "MIT": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -46,20 +105,6 @@ TEMPLATES = {
         "following conditions: The above copyright notice and this permission notice shall be included in all "
         "copies or substantial portions of the Software.",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version.",
-    ],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    ],
-    "CC-BY-4.0": [
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    ],
     "BSD-2-Clause": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met: 1. Redistributions of source code must retain the above copyright "
@@ -68,6 +113,18 @@ TEMPLATES = {
         "documentation and/or other materials provided with the distribution.",
     ],
 }
+TEMPLATES["Apache-2.0"] += [
+    "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+    "compliance with the License. You may obtain a copy of the License at "
+    "http://www.apache.org/licenses/LICENSE-2.0. Unless required by applicable law or agreed to in writing, "
+    "software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR "
+    "CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing "
+    "permissions and limitations under the License.",
+]
+TEMPLATES["BSD-3-Clause"] = [
+    f"{TEMPLATES['BSD-2-Clause'][0]} 3. Neither the name of the copyright holder nor the names of its contributors may be "
+    "used to endorse or promote products derived from this software without specific prior written permission."
+]
 
 FOUND = pa.schema(
     [
@@ -85,6 +142,7 @@ class Templates:
     def __init__(self, templates: dict[str, list[str]], threshold: float):
         self.threshold = threshold
         self.known = [(name, Counter(pairwise(words(text)))) for name, texts in templates.items() for text in texts]
+        self.versions = [spellings_of_version(name) for name, _ in self.known]
         frequency = Counter(b for _, bigrams in self.known for b in bigrams)
         self.cues: dict[tuple[str, str], list[int]] = defaultdict(list)
         for i, (_, bigrams) in enumerate(self.known):
@@ -112,15 +170,15 @@ class Templates:
         found = [m for i, cued in places.items() for m in self._near(i, cued, bigrams)]
         taken: list[tuple[str, float, int, int]] = []
         used: set[int] = set()
-        for match in sorted(found, key=lambda m: (-m[1], -m[3], m[2], m[0])):
+        for _, *match in sorted(found, key=lambda m: (-m[0], -m[2], m[3], m[1])):
             span = range(match[2], match[2] + match[3])
             if used.isdisjoint(span):
-                taken.append(match)
+                taken.append(tuple(match))
                 used.update(span)
         return sorted(taken, key=lambda m: m[2])
 
-    def _near(self, i: int, cued: list[int], bigrams: list[tuple[str, str]]) -> Iterator[tuple[str, float, int, int]]:
-        """The best passage around each cue of template ``i``."""
+    def _near(self, i: int, cued: list[int], bigrams: list[tuple[str, str]]) -> Iterator[tuple[float, str, float, int, int]]:
+        """The best passage around each cue of template ``i``, after how much it explains."""
         name, wanted = self.known[i]
         size = wanted.total()
         longest = int(size * (2 - self.threshold) / self.threshold)
@@ -130,8 +188,12 @@ class Templates:
                 continue
             best = (0.0, 0, 0, 0)
             window = range(max(0, cue - longest + 1), min(len(bigrams), cue + longest))
+            if not self._versioned(i, bigrams[window.start : window.stop]):
+                continue
             hits = [at for at in window if bigrams[at] in wanted]
             for start in (h for h in hits if h <= cue):
+                if best[0] == 1:
+                    break
                 left, shared = Counter(wanted), 0
                 for end in (h for h in hits if start <= h < start + longest):
                     if left[bigrams[end]] > 0:
@@ -140,9 +202,21 @@ class Templates:
                     if end >= cue:
                         length = end - start + 1
                         best = max(best, (2 * shared / (size + length), length, -start, end))
-            if best[0] >= self.threshold:
-                done = best[3]
-                yield name, best[0], -best[2], best[1] + 1
+            dice, length, start, end = best[0], best[1], -best[2], best[3]
+            if dice >= self.threshold and self._versioned(i, bigrams[start : end + 1]):
+                done = end
+                # The bigrams shared, less those of the passage and of the template that are not.
+                yield (1.5 * dice - 1) * (size + length), name, dice, start, length + 1
+
+    def _versioned(self, i: int, passage: list[tuple[str, str]]) -> bool:
+        """Whether ``passage`` names the version of template ``i``, if that has one."""
+        return not self.versions[i] or any(not self.versions[i].isdisjoint(bigram) for bigram in passage)
+
+
+def spellings_of_version(name: str) -> set[str]:
+    """How texts write the version at the end of a licence's identifier."""
+    version = re.search(r"-(\d+\.\d+)$", name)
+    return {version[1], version[1].removesuffix(".0")} if version else set()
 
 
 def words(text: str) -> list[str]:

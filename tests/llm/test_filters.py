@@ -113,6 +113,29 @@ def test_license_passages_repeat_and_tolerate_edits():
     assert name == "MIT" and 0.75 <= dice < 1
 
 
+NOTICES = [
+    ("All rights reserved.", "LicenseRef-All-Rights-Reserved"),
+    ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+    ("This work is licensed under the GNU General Public License, version 3.0.", "GPL-3.0"),
+    ("This work is licensed under the GNU General Public License, version 9.", "GPL"),
+    ("Licensed under the GNU Lesser General Public License, version 2.1 or later.", "LGPL-2.1"),
+    ("This work is licensed under the GNU Affero General Public License, version 3.", "AGPL-3.0"),
+    ("Licensed under the Mozilla Public License, version 2.0.", "MPL-2.0"),
+    ("Licensed under the Apache License, Version 1.1.", "Apache-1.1"),
+    ("Licensed under CC BY-SA 4.0.", "CC-BY-SA-4.0"),
+    ("Licensed under CC BY 3.0.", "CC-BY-3.0"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+    (TEMPLATES["BSD-3-Clause"][0].replace("the copyright holder", "Example Press"), "BSD-3-Clause"),
+    ("This work is licensed under the house rules.", None),
+]
+
+
+@pytest.mark.parametrize(("notice", "license"), NOTICES)
+def test_notices_are_told_from_their_neighbours(notice, license):
+    found = [m[0] for m in Templates(TEMPLATES, 0.75).matches(f"Some words before.\n{notice}\nAnd after.")]
+    assert found == ([license] if license else [])
+
+
 def test_shards_match_the_mixture(spark):
     sources = ["big"] * 700 + ["mid"] * 250 + ["small"] * 48 + [None] * 5
     rows = [(i, "é" * (i % 5) if i % 7 else None, s, 1) for i, s in enumerate(sources)]
