@@ -58,18 +58,21 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(F.filter(F.concat(labels, parts, keys), lambda x: x != "host:"))
 
 
-def mine_rules(labelled: DataFrame, support: float, confidence: float) -> DataFrame:
+def mine_rules(labelled: DataFrame, support: float, confidence: float, least_bad: int) -> DataFrame:
     """``tokens, confidence`` of the combinations that go with a bad label.
 
     ``labelled`` has ``url`` and a boolean ``bad``. ``support`` is the least share of
-    labelled URLs that hold the combination and are bad.
+    labelled URLs that hold the combination and are bad, ``least_bad`` their least number, so
+    that a few URLs of a small table make no rule by chance.
     """
     known = labelled.where("url IS NOT NULL AND bad IS NOT NULL")
+    enough = (least_bad - 0.5) / max(known.count(), 1)  # half a URL less, for rounding
     baskets = known.select(
         F.concat(url_tokens(F.col("url")), F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array())).alias("items")
     )
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
-    return model.associationRules.where(F.col("consequent")[0] == BAD).select(F.col("antecedent").alias("tokens"), "confidence")
+    model = FPGrowth(itemsCol="items", minSupport=min(max(support, enough), 1.0), minConfidence=confidence).fit(baskets)
+    good = (F.col("consequent")[0] == BAD) & (F.col("support") >= enough)
+    return model.associationRules.where(good).select(F.col("antecedent").alias("tokens"), "confidence")
 
 
 def matched(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -101,6 +104,7 @@ def judge_urls(
     site_rules: dict[str, str],
     support: float = 0.001,
     confidence: float = 0.6,
+    least_bad: int = 5,
     id_col: str = "page_id",
     url_col: str = "url",
 ) -> DataFrame:
@@ -112,7 +116,7 @@ def judge_urls(
     rows = pages.select(F.col(id_col).alias("page_id"), url.alias("url"), host_of(url).alias("host"), path_of(url).alias("path"))
     rows = rows.withColumn("rule", site_rule(F.col("host"), F.col("path"), site_rules))
     open_urls = rows.where("rule IS NULL AND url IS NOT NULL").select("url")
-    found = matched(open_urls, mine_rules(labelled, support, confidence))
+    found = matched(open_urls, mine_rules(labelled, support, confidence, least_bad))
     by_site = F.coalesce(*[F.when(F.col("rule") == rule, F.lit(verdict)) for rule, verdict in site_rules.items()], F.lit(None))
     by_tokens = F.when(F.col("rule_confidence").isNotNull(), BLOCK).otherwise(ALLOW)
     return join_groups(rows, found, "url").select(

@@ -96,6 +96,16 @@ def test_urls_by_site_and_mined_rules(spark):
     assert unlabelled.where("rule IS NULL AND verdict = 'block'").count() == 0
 
 
+def test_a_few_bad_urls_make_no_rule(spark):
+    pages = spark.createDataFrame([(1, "http://new.org/casino/9"), (2, "http://new.org/poker/9")], "page_id long, url string")
+    labelled = [(f"http://s{i}.org/news/{i}", False) for i in range(60)]
+    labelled += [(f"http://c{i}.org/casino/{i}", True) for i in range(5)] + [(f"http://p{i}.org/poker/{i}", True) for i in range(4)]
+    labels = spark.createDataFrame(labelled, "url string, bad boolean")
+    assert {r["page_id"]: r["verdict"] for r in judge_urls(pages, labels, {"example.net/": "block"}).collect()} == {1: "block", 2: "allow"}
+    few = judge_urls(pages, labels.where("url LIKE '%poker%'"), {"example.net/": "block"})
+    assert few.where("verdict = 'block'").count() == 0
+
+
 def test_every_template_is_found_in_a_text(spark):
     texts = [(i, f"Some words before.\n{t}\nAnd after.", n) for i, (n, t) in enumerate((n, t) for n, ts in TEMPLATES.items() for t in ts)]
     texts += [(98, None, None), (99, "", None), (100, "license", None), (101, "we read the license of the apache tribe", None)]
