@@ -20,7 +20,7 @@ from readlens.llm.tables import documents, stored
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose expected toxicity grade is that of a toxic text."""
-    model = toxicity.learn(labelled_texts(spark, sf_dir))
+    model = toxicity.learn(labelled_texts(spark, sf_dir), id_col="doc_id")
     return docs.where(toxicity.severity(model)(F.col("text")) < TOXIC)
 
 

@@ -76,7 +76,7 @@ def labelled_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's expected toxicity grade (0 to 2), and whether it is toxic."""
-    model = toxicity.learn(labelled_texts(spark, base_dir))
+    model = toxicity.learn(labelled_texts(spark, base_dir), id_col="doc_id")
     graded = documents(spark, base_dir).select("doc_id", toxicity.severity(model)(F.col("text")).alias("severity"))
     return graded.select("doc_id", "severity", (F.col("severity") >= TOXIC).alias("toxic"))
 

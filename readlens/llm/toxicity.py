@@ -119,13 +119,18 @@ def fit(texts: list[np.ndarray], grades: np.ndarray) -> Severity:
     return Severity(dict(zip(names[kept].tolist(), weights[kept].tolist(), strict=True)), thresholds)
 
 
-def learn(labelled: DataFrame, text_col: str = "text", flag_col: str = "toxic") -> Severity:
-    """Fit on ``labelled``, whose flag is 1 for toxic texts and 0 for clean ones."""
+def learn(labelled: DataFrame, text_col: str = "text", flag_col: str = "toxic", id_col: str | None = None) -> Severity:
+    """Fit on ``labelled``, whose flag is 1 for toxic texts and 0 for clean ones.
+
+    ``id_col`` tells copies of a text apart, so that each is drawn for itself; without it
+    all copies are in the sample or none.
+    """
     flag = F.col(flag_col) == 1
-    known = labelled.where(F.col(flag_col).isNotNull()).select(F.col(text_col).alias("text"), flag.alias("flagged"))
+    draw = F.pmod(F.xxhash64(*[c for c in (id_col, text_col) if c]), F.lit(1_000_000))
+    known = labelled.where(F.col(flag_col).isNotNull()).select(F.col(text_col).alias("text"), flag.alias("flagged"), draw.alias("draw"))
     counts = {r["flagged"]: r["count"] for r in known.groupBy("flagged").count().collect()}
     share = F.when(F.col("flagged"), SAMPLE / counts.get(True, 1)).otherwise(SAMPLE / counts.get(False, 1))
-    drawn = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    drawn = known.where(F.col("draw") < share * 1_000_000).select("text", "flagged")
 
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

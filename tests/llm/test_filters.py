@@ -52,6 +52,15 @@ def test_toxic_documents_of_the_other_half(spark, tables):
     assert sum(s >= 0.5 for s in clean) <= 0.05 * len(clean)
 
 
+def test_toxicity_sample_is_bounded_when_one_text_is_most_of_the_table(spark, monkeypatch):
+    drawn = []
+    monkeypatch.setattr(toxicity, "SAMPLE", 200)
+    monkeypatch.setattr(toxicity, "fit", lambda texts, grades: drawn.append(len(texts)))
+    rows = spark.range(4000).selectExpr("id AS doc_id", "'the same words' AS text", "0 AS toxic")
+    toxicity.learn(rows, id_col="doc_id")
+    assert 100 < drawn[0] < 300
+
+
 def test_toxicity_without_labels_or_text(spark):
     none = spark.createDataFrame([], "text string, toxic int")
     texts = spark.createDataFrame([(None,), ("",), ("some words",)], "text string")
