@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from readlens.llm import language_id, toxicity
 from readlens.llm.bpe import encode_documents
+from readlens.llm.collocations import collocations
 from readlens.llm.exact_dedup import exact_duplicates
 from readlens.llm.fingerprints import fingerprint_edits
 from readlens.llm.license_scan import scan_licenses
 from readlens.llm.near_dedup import near_duplicates
+from readlens.llm.outliers import judge_quality
 from readlens.llm.packing import pack_documents
 from readlens.llm.sharding import mixture_shards
 from readlens.llm.tables import documents
@@ -114,3 +116,13 @@ def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's pieces, packed into sequences of 1024 tokens."""
     return pack_documents(documents(spark, base_dir), vocabulary("byte_bpe_50k.json"), END_ID)
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's counts, and whether it passes the fixed limits and is no outlier of its language and source."""
+    return judge_quality(documents(spark, base_dir))
+
+
+def document_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of every language."""
+    return collocations(documents(spark, base_dir))
