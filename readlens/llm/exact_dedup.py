@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from readlens.llm.tables import join_groups, stored
+from readlens.llm.tables import join_groups, rows_that_stay, stored
 
 # Every white-space run that isn't already a single space.
 SPACE_RUNS = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
@@ -82,6 +82,5 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns; a repeated row stays once."""
-    kept = exact_duplicates(docs, id_col, text_col).where("kept").select(F.col("doc_id").alias("_kept_id"))
-    stays = docs.join(kept, docs[id_col].eqNullSafe(kept["_kept_id"]), "left_semi")
-    return stays.dropDuplicates([id_col, text_col])
+    judged = exact_duplicates(docs, id_col, text_col).withColumn("text_hash", F.xxhash64("text_sha256"))
+    return rows_that_stay(docs, judged, id_col, F.xxhash64(F.sha2(normalized(F.col(text_col)), 256)))

@@ -15,12 +15,14 @@ Pairs within a bucket are never all compared:
    buckets, the one it shares most buckets with. A group of n costs n comparisons.
 3. Copies of one text may each be similar to some of the others only. So in buckets that
    still hold several groups, documents outside the largest group are compared with a few
-   of its members, drawn anew in each of ``STAR_TURNS`` turns; most groups meet here.
-4. What stars can miss is completed: in the buckets left, documents outside the largest
-   group are compared with all members of other groups. At most ``PICKED`` documents of a
-   bucket are taken at a time, so the comparisons stay in proportion to its size; the step
-   repeats until no bucket has any left. Most of these pairs are ruled out by bitmaps of the
-   sets, which bound how alike two sets can be.
+   of its members; most groups meet here.
+4. What stars can miss is completed: documents still outside the largest group of a bucket
+   are compared with those of other groups that share one of their rarest runs. Two sets that are
+   similar enough always do, while pages that only share a template don't, since the
+   template's runs are the common ones. Bitmaps of the sets rule most of these pairs out.
+
+The number of steps is the same for every table. After a step, groups stand for their
+documents, so joining groups again handles few rows.
 
 Every link is confirmed on the full sets.
 
@@ -41,23 +43,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from readlens.llm.shingles import shingle_hashes
-from readlens.llm.tables import if_few, join_groups, stored
+from readlens.llm.tables import if_few, join_groups, rows_that_stay, stored
 from readlens.operators.graphs import connected_components
 
 WORDS = 5
 SIMILAR_PERCENT = 75
 BANDS, ROWS = 48, 6
 BINS = BANDS * ROWS
-STAR_TURNS, STAR_CENTRES = 2, 4
-PICKED = 128
+STAR_CENTRES = 4
 
 SIGNATURES = pa.schema(
-    [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.string()), ("bands", pa.list_(pa.int64()))]
+    [
+        ("doc_id", pa.int64()),
+        ("text_hash", pa.int64()),
+        ("n_shingles", pa.int64()),
+        ("set_id", pa.string()),
+        ("bands", pa.list_(pa.int64())),
+    ]
 )
 SETS = pa.schema(
     [("doc_id", pa.int64()), ("shingles", pa.list_(pa.int64())), ("bitmap", pa.list_(pa.int64()))]
 )
 BITMAP_WORDS = 16  # of 64 bits
+SLOTS = 2**20
 
 
 def borrow_order() -> np.ndarray:
@@ -101,11 +109,12 @@ def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for start in range(0, whole.num_rows, 1000):
             batch = whole.slice(start, 1000)
-            sets = [np.unique(shingle_hashes(text.as_py() or "", WORDS)) for text in batch.column(1)]
+            sets = [np.unique(shingle_hashes(text.as_py() or "", WORDS)) for text in batch.column(2)]
             held = [s for s in sets if len(s)]
             bands = iter(band_hashes(signatures(held, order)) if held else [])
             columns = [
                 batch.column(0),
+                batch.column(1),
                 [len(s) for s in sets],
                 [xxhash.xxh3_128_hexdigest(s.tobytes()) if len(s) else None for s in sets],
                 [next(bands) if len(s) else None for s in sets],
@@ -159,25 +168,23 @@ def stars(crowded: DataFrame) -> DataFrame:
     return shared.groupBy("doc_id").agg(best.alias("dst")).select(F.col("doc_id").alias("src"), "dst")
 
 
-def with_groups(crowded: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
+def with_groups(crowded: DataFrame, groups: DataFrame) -> DataFrame:
     """The members of buckets that hold several groups, with their group and their bucket's state.
 
-    ``largest`` is the bucket's largest group, ``centre`` a member of it drawn anew each
-    ``turn``, and ``others`` the number of members outside it.
+    ``largest`` is the bucket's largest group and ``centre`` a member of it.
     """
     members = crowded.select("bucket", "doc_id", "n_shingles").join(groups, "doc_id")
-    drawn = F.min(F.struct(F.xxhash64("doc_id", "bucket", F.lit(turn)), "doc_id", "n_shingles"))
+    drawn = F.min(F.struct(F.xxhash64("doc_id", "bucket"), "doc_id", "n_shingles"))
     per_group = members.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"), drawn.alias("drawn"))
     buckets = (
         per_group.groupBy("bucket")
-        .agg(F.sum("n").alias("size"), F.max(F.struct("n", "component", "drawn")).alias("most"), F.count(F.lit(1)).alias("n_groups"))
+        .agg(F.max(F.struct("n", "component", "drawn")).alias("most"), F.count(F.lit(1)).alias("n_groups"))
         .where("n_groups > 1")
         .select(
             "bucket",
             F.col("most.component").alias("largest"),
             F.col("most.drawn.doc_id").alias("centre"),
             F.col("most.drawn.n_shingles").alias("centre_shingles"),
-            (F.col("size") - F.col("most.n")).alias("others"),
         )
     )
     return join_groups(members, buckets, "bucket", "inner")
@@ -190,34 +197,70 @@ def more_stars(members: DataFrame) -> DataFrame:
     return outside.groupBy("doc_id").agg(centres.alias("few")).select(F.col("doc_id").alias("src"), F.explode("few.centre").alias("dst"))
 
 
-def completion(members: DataFrame, sets: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
-    """Comparisons across groups within each bucket, and the members left for the next turn."""
-    shares = F.ceil(F.col("others") / PICKED)
-    picked = (F.col("component") != F.col("largest")) & (F.pmod(F.xxhash64("doc_id", F.lit(turn)), shares) == 0)
-    columns = ["bucket", "doc_id", "n_shingles", "component"]
-    chosen = members.select(*columns, picked.alias("picked"))
+def rarest_runs(sets: DataFrame) -> DataFrame:
+    """Each document once for each of its rarest runs (``run``), so many that similar sets share one.
+
+    Runs are ranked by how many sets hold a run of their slot, which orders them alike everywhere.
+    """
+    slot = F.explode(F.transform("shingles", lambda run: F.pmod(run, F.lit(SLOTS)))).alias("slot")
+    counted = sets.select(slot).groupBy("slot").count().toArrow()
+    held = np.zeros(SLOTS, np.int64)
+    held[counted["slot"].to_numpy()] = counted["count"].to_numpy()
+    ranks = sets.sparkSession.sparkContext.broadcast(held)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for shingles in batch.column(1):
+                runs = shingles.values.to_numpy()
+                least_shared = -(-len(runs) * SIMILAR_PERCENT // 100)
+                found.append(runs[np.lexsort((runs, ranks.value[runs % SLOTS]))[: len(runs) - least_shared + 1]])
+            yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "runs"])
+
+    listed = sets.select("doc_id", "shingles").mapInArrow(rarest, "doc_id long, runs array<long>")
+    return listed.select("doc_id", F.explode("runs").alias("run"))
+
+
+def completion(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The comparisons that stars left out: across groups, where the rarest runs meet."""
+    outside = F.max(F.col("component") != F.col("largest")).alias("outside")
+    left = stored(members.groupBy("doc_id", "n_shingles", "component").agg(outside), "unsettled")
+    open_sets = stored(sets.join(if_few(left.select("doc_id")), "doc_id", "left_semi"), "unsettled-sets")
     bits = [f"bits_{i}" for i in range(BITMAP_WORDS)]
-    bitmaps = sets.select("doc_id", *[F.col("bitmap")[i].alias(b) for i, b in enumerate(bits)])
-    live = stored(chosen.join(bitmaps, "doc_id"), "unsettled")
-    a, b = live.where("picked").alias("a"), live.alias("b")
+    bitmaps = open_sets.select("doc_id", *[F.col("bitmap")[i].alias(b) for i, b in enumerate(bits)])
+    placed = stored(rarest_runs(open_sets).join(left.join(bitmaps, "doc_id"), "doc_id"), "rarest-runs")
+    a, b = placed.where("outside").alias("a"), placed.alias("b")
     # Every bit that only one of two bitmaps has stands for a run that only one of the sets has.
     apart = sum(F.bit_count(F.col(f"a.{b}").bitwiseXOR(F.col(f"b.{b}"))) for b in bits)
     both = F.col("a.n_shingles") + F.col("b.n_shingles")
     may = (both - apart) * 100 >= (both + apart) * SIMILAR_PERCENT
     across = F.col("a.component") != F.col("b.component")
-    once = ~F.col("b.picked") | (F.col("a.doc_id") > F.col("b.doc_id"))
-    pairs = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & across & once & may)
-    return pairs.select(F.col("a.doc_id").alias("src"), F.col("b.doc_id").alias("dst")).distinct(), live.where("NOT picked").drop(*bits)
+    once = ~F.col("b.outside") | (F.col("a.doc_id") > F.col("b.doc_id"))
+    pairs = a.join(b, (F.col("a.run") == F.col("b.run")) & across & once & may)
+    return pairs.select(F.col("a.doc_id").alias("src"), F.col("b.doc_id").alias("dst")).distinct()
+
+
+def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (``doc_id, component``) after joining those that ``links`` connect."""
+    first, second = (groups.select(F.col("doc_id").alias(end), F.col("component").alias(f"{end}_group")) for end in ("src", "dst"))
+    across = links.join(first, "src").join(second, "dst").select(F.col("src_group").alias("src"), F.col("dst_group").alias("dst"))
+    across = stored(across.where("src != dst").distinct(), "group-links")
+    if across.isEmpty():
+        return groups
+    ends = across.select(F.col("src").alias("node")).union(across.select("dst"))
+    joined = connected_components(ends, across).select(F.col("node").alias("component"), F.col("component").alias("_joined"))
+    return stored(join_groups(groups, joined, "component").select("doc_id", F.coalesce("_joined", "component").alias("component")), "groups")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group near duplicates and keep the document with the smallest id of each group.
 
     Returns one row per document: ``doc_id``, ``n_shingles`` (distinct runs),
-    ``component_id`` (the smallest id of its group) and ``kept``.
+    ``component_id`` (the smallest id of its group), ``kept`` and ``text_hash``.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    signed = stored(texts.mapInArrow(sign, from_arrow_schema(SIGNATURES)), "signatures")
+    hashed = texts.select("doc_id", F.xxhash64("text"), "text")
+    signed = stored(hashed.mapInArrow(sign, from_arrow_schema(SIGNATURES)), "signatures")
     same_set = stored(
         signed.where("set_id IS NOT NULL AND doc_id IS NOT NULL")
         .groupBy("set_id", "n_shingles")
@@ -234,35 +277,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     crowded = stored(join_groups(placed, if_few(stored(centres, "centres")), "bucket", "inner"), "buckets")
     candidates = stored(crowded.select("doc_id").distinct(), "candidates")
     sets = stored(texts.join(if_few(candidates), "doc_id", "left_semi").mapInArrow(list_sets, from_arrow_schema(SETS)), "shingles")
-    nodes = candidates.select(F.col("doc_id").alias("node"))
-
-    def grouped(links: DataFrame, before: DataFrame | None = None) -> DataFrame:
-        """Groups after adding ``links`` to the groups ``before``."""
-        if before is not None:
-            links = links.unionByName(before.select(F.col("doc_id").alias("src"), F.col("component").alias("dst")))
-        return stored(connected_components(nodes, links).withColumnRenamed("node", "doc_id"), "groups")
-
-    groups = grouped(similar(stars(crowded), sets))
-    for turn in range(STAR_TURNS):
-        pairs = more_stars(with_groups(crowded, groups, turn))
-        groups = grouped(similar(stored(pairs, "pairs"), sets), groups)
-    left = crowded
-    while not left.isEmpty():
-        turn += 1
-        pairs, left = completion(with_groups(left, groups, turn), sets, turn)
-        pairs = stored(pairs, "pairs")
-        if not pairs.isEmpty():
-            groups = grouped(similar(pairs, sets), groups)
+    groups = merged(candidates.withColumn("component", F.col("doc_id")), similar(stars(crowded), sets))
+    groups = merged(groups, similar(stored(more_stars(with_groups(crowded, groups)), "pairs"), sets))
+    groups = merged(groups, similar(stored(completion(with_groups(crowded, groups), sets), "pairs"), sets))
     of_set = same_set.join(groups.withColumnRenamed("doc_id", "first_id"), "first_id", "left").select(
         "set_id", F.coalesce("component", "first_id").alias("component")
     )
     component = F.coalesce("component", "doc_id")
-    return join_groups(signed.select("doc_id", "n_shingles", "set_id"), of_set, "set_id").select(
-        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
+    return join_groups(signed.select("doc_id", "n_shingles", "set_id", "text_hash"), of_set, "set_id").select(
+        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"), "text_hash"
     )
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
-    kept = near_duplicates(docs, id_col, text_col).where("kept").select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(kept, docs[id_col].eqNullSafe(kept["_kept_id"]), "left_semi")
+    """The rows of ``docs`` that stay, with all their columns; a repeated row stays once."""
+    return rows_that_stay(docs, near_duplicates(docs, id_col, text_col), id_col, F.xxhash64(F.col(text_col).cast("string")))

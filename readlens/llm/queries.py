@@ -72,20 +72,22 @@ def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
     return scan_licenses(documents(spark, base_dir))
 
 
-def labelled_texts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return documents(spark, base_dir).join(read_table(spark, base_dir, "labels").select("doc_id", "toxic"), "doc_id")
+def toxicity_model(spark: SparkSession, docs: DataFrame, base_dir: str) -> toxicity.Severity:
+    """A model of toxicity, learned from the labelled ones of ``docs``."""
+    return toxicity.learn(docs, read_table(spark, base_dir, "labels"))
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's expected toxicity grade (0 to 2), and whether it is toxic."""
-    model = toxicity.learn(labelled_texts(spark, base_dir), id_col="doc_id")
-    graded = documents(spark, base_dir).select("doc_id", toxicity.severity(model)(F.col("text")).alias("severity"))
+    docs = documents(spark, base_dir)
+    model = toxicity_model(spark, docs, base_dir)
+    graded = docs.select("doc_id", toxicity.severity(model)(F.col("text")).alias("severity"))
     return graded.select("doc_id", "severity", (F.col("severity") >= TOXIC).alias("toxic"))
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with its group of near duplicates."""
-    return near_duplicates(documents(spark, base_dir))
+    return near_duplicates(documents(spark, base_dir)).drop("text_hash")
 
 
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:

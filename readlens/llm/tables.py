@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readlens.plans.storage import run_dir
@@ -50,6 +50,28 @@ def if_few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
+def rows_that_stay(docs: DataFrame, judged: DataFrame, id_col: str, text_hash: Column) -> DataFrame:
+    """The rows of ``docs`` that ``judged`` (``doc_id, text_hash, kept``) keeps, with all their columns.
+
+    Rows are told apart by id and text, since ids may be null or repeated; of rows equal in
+    both, one stays. What moves is the list of dropped rows, which goes to every executor if it is
+    short, and otherwise the texts once.
+    """
+    keys = ["_doc_id", "_text_hash"]
+    keyed = docs.withColumns({"_doc_id": F.col(id_col), "_text_hash": text_hash})
+
+    def listed(rows: DataFrame, name: str) -> tuple[DataFrame, Column]:
+        found = stored(rows.toDF("_id", "_hash"), name)
+        return if_few(found), F.col("_doc_id").eqNullSafe(F.col("_id")) & F.col("_text_hash").eqNullSafe(F.col("_hash"))
+
+    stay = keyed.join(*listed(judged.where("NOT kept").select("doc_id", "text_hash").distinct(), "dropped"), "left_anti")
+    repeated, same = listed(keyed.groupBy(*keys).count().where("count > 1").select(*keys), "repeated")
+    if not repeated.isEmpty():
+        once = stay.join(repeated, same, "left_semi").dropDuplicates(keys)
+        stay = stay.join(repeated, same, "left_anti").unionByName(once)
+    return stay.drop(*keys)
+
+
 def runs(texts: list[str], chars: int) -> Iterator[list[str]]:
     """``texts`` in order, in runs of about ``chars`` characters; a longer text is a run of its own."""
     run: list[str] = []

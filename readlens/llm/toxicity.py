@@ -119,18 +119,23 @@ def fit(texts: list[np.ndarray], grades: np.ndarray) -> Severity:
     return Severity(dict(zip(names[kept].tolist(), weights[kept].tolist(), strict=True)), thresholds)
 
 
-def learn(labelled: DataFrame, text_col: str = "text", flag_col: str = "toxic", id_col: str | None = None) -> Severity:
-    """Fit on ``labelled``, whose flag is 1 for toxic texts and 0 for clean ones.
-
-    ``id_col`` tells copies of a text apart, so that each is drawn for itself; without it
-    all copies are in the sample or none.
-    """
-    flag = F.col(flag_col) == 1
-    draw = F.pmod(F.xxhash64(*[c for c in (id_col, text_col) if c]), F.lit(1_000_000))
-    known = labelled.where(F.col(flag_col).isNotNull()).select(F.col(text_col).alias("text"), flag.alias("flagged"), draw.alias("draw"))
+def draw(labels: DataFrame, flag_col: str, id_col: str) -> DataFrame:
+    """``_id, flagged`` of about ``SAMPLE`` labelled texts of either kind, drawn by the hash of their id."""
+    flag = F.max(F.col(flag_col) == 1).alias("flagged")
+    known = labels.where(F.col(flag_col).isNotNull() & F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("_id")).agg(flag)
     counts = {r["flagged"]: r["count"] for r in known.groupBy("flagged").count().collect()}
     share = F.when(F.col("flagged"), SAMPLE / counts.get(True, 1)).otherwise(SAMPLE / counts.get(False, 1))
-    drawn = known.where(F.col("draw") < share * 1_000_000).select("text", "flagged")
+    return known.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < share * 1_000_000)
+
+
+def learn(docs: DataFrame, labels: DataFrame, text_col: str = "text", flag_col: str = "toxic", id_col: str = "doc_id") -> Severity:
+    """Fit on the texts of ``docs`` that ``labels`` flags with 1 (toxic) or 0 (clean).
+
+    The sample is drawn from the labels alone, so it is small enough to go to every executor,
+    and no text moves but those drawn. Of rows that repeat an id, one counts.
+    """
+    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("string").alias("text"))
+    drawn = texts.join(F.broadcast(draw(labels, flag_col, id_col)), "_id").dropDuplicates(["_id"]).select("text", "flagged")
 
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -138,9 +143,9 @@ def learn(labelled: DataFrame, text_col: str = "text", flag_col: str = "toxic",
             yield pd.DataFrame({"flagged": batch["flagged"], "features": found})
 
     rows = drawn.mapInPandas(listed, "flagged boolean, features binary").collect()
-    texts = [np.frombuffer(r["features"], "<i4") for r in rows]
+    texts_found = [np.frombuffer(r["features"], "<i4") for r in rows]
     flagged = np.array([r["flagged"] for r in rows], bool)
-    return fit(texts, grade_flags(texts, flagged) if flagged.any() else np.zeros(len(texts), int))
+    return fit(texts_found, grade_flags(texts_found, flagged) if flagged.any() else np.zeros(len(rows), int))
 
 
 def severity(model: Severity) -> Callable[[Column], Column]:

@@ -84,7 +84,7 @@ def test_near_groups_equal_brute_force(spark, rows):
     label = components(rows)
     assert len(set(label.values())) < len(rows) - 30  # the families are there
     for i, text, *_ in rows:
-        assert tuple(found[i]) == (i, len(runs(text)), label[i], label[i] == i)
+        assert tuple(found[i])[:4] == (i, len(runs(text)), label[i], label[i] == i)
 
 
 def test_near_duplicates_of_a_chain_meet(spark):
@@ -96,6 +96,23 @@ def test_near_duplicates_of_a_chain_meet(spark):
     assert [r["doc_id"] for r in drop_near_duplicates(spark.createDataFrame(chain, SCHEMA)).collect()] == [0]
 
 
+@pytest.mark.parametrize("drop", [drop_exact_duplicates, drop_near_duplicates])
+def test_one_of_equal_texts_stays_whatever_their_ids(spark, drop):
+    rows = [(None, "a b c d e"), (None, "a b c d e"), (1, "f g h i j"), (1, "f g h i j"), (2, "f g h i j"), (1, "k l m n o"), (3, "k l m n o")]
+    docs = spark.createDataFrame([(*r, "x", 1) for r in rows], SCHEMA)
+    assert sorted(r["text"] for r in drop(docs).collect()) == ["a b c d e", "f g h i j", "k l m n o"]
+
+
+def test_pages_on_one_template(spark):
+    """Half of every page is the template, so all share buckets and none is a near copy but the planted ones."""
+    rng = random.Random(9)
+    template = made_up_text(rng, 100)
+    pages = [template + made_up_text(rng, 50) for _ in range(300)]
+    pages += [[*page[:-3], "changed", *page[-2:]] for page in pages[:40]]
+    found = near_duplicates(spark.createDataFrame([(i, " ".join(p), None, None) for i, p in enumerate(pages)], SCHEMA)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i % 300 for i in range(340)}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert exact_duplicates(none).count() == 0

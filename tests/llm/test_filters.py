@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import drop_unknown_language
 from readlens.llm import language_id, toxicity
 from readlens.llm.license_scan import TEMPLATES, Templates, scan_licenses
-from readlens.llm.queries import SITE_RULES, document_languages, document_toxicity, labelled_texts
+from readlens.llm.queries import SITE_RULES, document_languages, document_toxicity
 from readlens.llm.sharding import mixture_shards
 from readlens.llm.url_filter import judge_urls
 
@@ -44,27 +44,27 @@ def test_language_of_odd_texts(spark):
 
 
 def test_toxic_documents_of_the_other_half(spark, tables):
-    labelled = labelled_texts(spark, tables)
-    model = toxicity.learn(labelled.where("doc_id % 2 = 0"))
-    rows = labelled.where("doc_id % 2 = 1").select("toxic", toxicity.severity(model)(F.col("text")).alias("s")).collect()
+    docs, labels = (spark.read.parquet(f"{tables}/{name}.parquet") for name in ("documents", "labels"))
+    model = toxicity.learn(docs.withColumn("toxic", F.lit("clashes")), labels.where("doc_id % 2 = 0"))
+    rows = docs.join(labels, "doc_id").where("doc_id % 2 = 1").select("toxic", toxicity.severity(model)(F.col("text")).alias("s")).collect()
     toxic, clean = ([r["s"] for r in rows if r["toxic"] == flag] for flag in (1, 0))
     assert sum(s >= 0.5 for s in toxic) >= 0.9 * len(toxic)
     assert sum(s >= 0.5 for s in clean) <= 0.05 * len(clean)
 
 
-def test_toxicity_sample_is_bounded_when_one_text_is_most_of_the_table(spark, monkeypatch):
+def test_toxicity_sample_is_bounded_when_one_text_or_id_is_most_of_the_table(spark, monkeypatch):
     drawn = []
     monkeypatch.setattr(toxicity, "SAMPLE", 200)
     monkeypatch.setattr(toxicity, "fit", lambda texts, grades: drawn.append(len(texts)))
-    rows = spark.range(4000).selectExpr("id AS doc_id", "'the same words' AS text", "0 AS toxic")
-    toxicity.learn(rows, id_col="doc_id")
+    rows = spark.range(8000).selectExpr("greatest(id, 4000) AS doc_id", "'the same words' AS text", "0 AS toxic")
+    toxicity.learn(rows, rows)
     assert 100 < drawn[0] < 300
 
 
 def test_toxicity_without_labels_or_text(spark):
-    none = spark.createDataFrame([], "text string, toxic int")
+    none = spark.createDataFrame([], "doc_id long, text string, toxic int")
     texts = spark.createDataFrame([(None,), ("",), ("some words",)], "text string")
-    scores = [r[0] for r in texts.select(toxicity.severity(toxicity.learn(none))(F.col("text"))).collect()]
+    scores = [r[0] for r in texts.select(toxicity.severity(toxicity.learn(none, none))(F.col("text"))).collect()]
     assert max(scores) < 0.01
 
 
