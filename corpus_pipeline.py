@@ -14,13 +14,13 @@ from readlens.llm import language_id, toxicity
 from readlens.llm.exact_dedup import drop_exact_duplicates
 from readlens.llm.near_dedup import drop_near_duplicates
 from readlens.llm.packing import pack_documents
-from readlens.llm.queries import END_ID, TOXIC, labelled_texts, vocabulary
+from readlens.llm.queries import END_ID, TOXIC, toxicity_model, vocabulary
 from readlens.llm.tables import documents, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose expected toxicity grade is that of a toxic text."""
-    model = toxicity.learn(labelled_texts(spark, sf_dir), id_col="doc_id")
+    model = toxicity_model(spark, docs, sf_dir)
     return docs.where(toxicity.severity(model)(F.col("text")) < TOXIC)
 
 

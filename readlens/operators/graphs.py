@@ -12,23 +12,36 @@ executor recomputes at most one round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from readlens.plans.storage import ensure_checkpoint_dir
 
+SPREAD = 64  # parts that a node's neighbours are dealt to
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
+def with_least(edges: DataFrame) -> DataFrame:
+    """``edges`` with ``m``, the smallest ``dst`` of each ``src``.
+
+    The neighbours of a node are dealt to ``SPREAD`` parts, and each part learns the node's minimum
+    by itself, so those of a hub are spread over as many tasks.
+    """
+    dealt = edges.withColumn("_part", F.pmod(F.xxhash64("dst"), F.lit(SPREAD)))
+    parts = dealt.groupBy("src", "_part").agg(F.min("dst").alias("_least"))
+    least = parts.select("src", "_part", F.min("_least").over(Window.partitionBy("src")).alias("m"))
+    return dealt.join(least, ["src", "_part"]).drop("_part")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every strictly larger neighbour of ``u`` to the minimum of ``u``'s neighbourhood."""
-    sym = _both_ways(edges)
-    mins = sym.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("m"))
-    larger = sym.where(F.col("dst") > F.col("src"))
     return (
-        larger.join(mins, "src")
+        with_least(_both_ways(edges))
+        .where(F.col("dst") > F.col("src"))
+        .withColumn("m", F.least("m", "src"))
         .select(F.col("dst").alias("src"), F.col("m").alias("dst"))
         .where(F.col("src") != F.col("dst"))
         .distinct()
@@ -40,11 +53,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
     directed = edges.select(
         F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
     ).where(F.col("src") != F.col("dst"))
-    mins = directed.groupBy("src").agg(F.min("dst").alias("m"))
-    pairs = directed.join(mins, "src")
-    to_min = pairs.select(F.col("dst").alias("src"), F.col("m").alias("dst"))
-    self_to_min = mins.select(F.col("src"), F.col("m").alias("dst"))
-    return to_min.unionByName(self_to_min).where(F.col("src") != F.col("dst")).distinct()
+    # The neighbour that is the minimum itself stands for ``u``.
+    neighbour = F.when(F.col("dst") == F.col("m"), F.col("src")).otherwise(F.col("dst"))
+    return with_least(directed).select(neighbour.alias("src"), F.col("m").alias("dst")).distinct()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
