@@ -92,8 +92,16 @@ JOBS: dict[str, Job] = {
     "reader_lapse_prediction": learning.reader_lapse_prediction,
     "report_recommendations": learning.report_recommendations,
     "related_reports": jobs.related_reports_job,
+    "reading_paths": jobs.reading_paths_job,
+    "reading_sessions": jobs.reading_sessions_job,
+    "scanner_clicks": jobs.scanner_clicks_job,
+    "kpi_totals": jobs.kpi_totals_job,
+    "unusual_months": jobs.unusual_months_job,
+    "period_readers": jobs.period_readers_job,
+    "account_name_variants": jobs.account_name_variants_job,
     "upload_quality_notes": ingest.upload_quality_notes_job,
     "account_report_bundle_raw": runs.account_report_bundle_raw,
     "report_reissue_check": revisions.report_reissue_check,
+    "kpi_history": revisions.kpi_history,
     "corrected_exports": revisions.corrected_exports,
 }

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterable
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,5 +38,18 @@ def is_in(c: Column, values: Iterable[str]) -> Column:
     return F.coalesce(c.isin(*values), F.lit(False))
 
 
+def folded(c: Column | str) -> Column:
+    """Text in composed Unicode form (NFC) and lower case, every run of white space as one space.
+
+    Spark has no function for Unicode forms, so this runs in Python: apply it to distinct values.
+    """
+
+    @F.pandas_udf("string")
+    def fold(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: " ".join(unicodedata.normalize("NFC", t).lower().split()), na_action="ignore")
+
+    return fold(_col(c))
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

@@ -7,15 +7,21 @@ shuffles by a fine-grained key rather than by export.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from readlens.config import DEFAULT, CleanConfig
 from readlens.functions.dates import floor_seconds, micros_between
-from readlens.functions.numbers import count_if
-from readlens.functions.text import ws_trim
+from readlens.functions.numbers import click_rate, count_if
+from readlens.functions.text import scrub, ws_trim
 from readlens.operators.metrics import is_click, is_download, is_open
 from readlens.operators.rankings import rank_large_groups
+from readlens.plans.storage import stored
+
+MAX_PATH = 10_000  # titles in a reading path, more than any reader opens
 
 
 def opens_of(clean: DataFrame, cfg: CleanConfig = DEFAULT) -> DataFrame:
@@ -154,15 +160,103 @@ def product_monthly_trend(clean: DataFrame, cfg: CleanConfig = DEFAULT) -> DataF
     )
 
 
+def titles_opened(clean: DataFrame, portal: DataFrame, cfg: CleanConfig = DEFAULT) -> DataFrame:
+    """Every opening of a title by a reader (export and lower-cased email), in an export or on the portal."""
+    columns = ["export_id", "contact_email", "report_title", "opened_at"]
+    opened = clean.where(is_open(cfg)).withColumn("opened_at", F.col("event_ts")).select(*columns)
+    both = opened.unionByName(portal.select(*columns)).select(
+        "export_id",
+        F.lower(scrub("contact_email", cfg.scrub_tokens)).alias("contact_email"),
+        scrub("report_title", cfg.scrub_tokens).alias("report_title"),
+        "opened_at",
+    )
+    return both.where(F.col("contact_email").isNotNull() & F.col("report_title").isNotNull())
+
+
 def titles_read(clean: DataFrame, portal: DataFrame, cfg: CleanConfig = DEFAULT) -> DataFrame:
-    """One row per reader (export and lower-cased email) and title opened, in an export or on the portal."""
-    opened = clean.where(is_open(cfg)).select("export_id", "contact_email", "report_title")
-    both = opened.unionByName(portal.select(*opened.columns)).select(
+    """One row per reader and title opened."""
+    return titles_opened(clean, portal, cfg).drop("opened_at").distinct()
+
+
+def reading_paths(opened: DataFrame, share: float = 0.01, least: int = 10) -> DataFrame:
+    """The orders in which many readers first open titles: ``path, readers, next_share``.
+
+    ``opened`` is :func:`titles_opened`. A path is kept if at least ``share`` of all readers and at
+    least ``least`` readers follow it. Spark's PrefixSpan grows paths title by title and drops one as
+    soon as too few follow it. Titles first opened at one moment have no order.
+    """
+    reader = ["export_id", "contact_email"]
+    first = opened.groupBy(*reader, "report_title").agg(F.min("opened_at").alias("opened_at"))
+    moments = first.groupBy(*reader, "opened_at").agg(F.sort_array(F.collect_list("report_title")).alias("titles"))
+    listed = F.sort_array(F.collect_list(F.struct("opened_at", "titles")))["titles"].alias("sequence")
+    sequences = stored(moments.groupBy(*reader).agg(listed), "reading_paths")
+    total = sequences.count()
+    needed = max(least, math.ceil(share * total - 1e-9))
+    if total < needed:
+        return opened.sparkSession.createDataFrame([], "path array<string>, readers bigint, next_share double")
+    # Half a reader less, so that rounding a share never asks for one more.
+    miner = PrefixSpan(minSupport=(needed - 0.5) / total, maxPatternLength=MAX_PATH, sequenceCol="sequence")
+    found = miner.findFrequentSequentialPatterns(sequences).where(F.forall("sequence", lambda titles: F.size(titles) == 1))
+    paths = stored(found.select(F.flatten("sequence").alias("path"), F.col("freq").alias("readers")), "reading_paths")
+    start = paths.select(F.col("path").alias("_start"), F.col("readers").alias("_before"))
+    size = F.size("path")
+    followed = paths.where(size > 1).join(start, F.slice("path", 1, size - 1) == F.col("_start"))
+    return followed.select("path", "readers", (F.col("readers") / F.col("_before")).alias("next_share"))
+
+
+def reading_sessions(clean: DataFrame, minutes: int = 30, cfg: CleanConfig = DEFAULT) -> DataFrame:
+    """Each reader's events grouped into visits that end when nothing happens for ``minutes``.
+
+    A pause of exactly that time starts a new visit, so Spark's session window gets a microsecond less.
+    """
+    gap = f"{minutes * 60 - 1}.999999 seconds"
+    visits = clean.groupBy("export_id", "contact_email", F.session_window("event_ts", gap).alias("_visit")).agg(
+        F.min("event_ts").alias("session_start"),
+        F.max("event_ts").alias("session_end"),
+        F.count(F.lit(1)).alias("events"),
+        count_if(is_open(cfg)).alias("opens"),
+        count_if(is_click(cfg)).alias("clicks"),
+        count_if(is_download(cfg)).alias("downloads"),
+        F.count_distinct("report_title").alias("titles"),
+    )
+    return visits.drop("_visit")
+
+
+def scanner_clicks(clean: DataFrame, exports: DataFrame, seconds: int = 60, cfg: CleanConfig = DEFAULT) -> DataFrame:
+    """Clicks by mail security scanners per export, and the click rate without them.
+
+    Scanners follow every link of a mail as it arrives, so readers of one mail domain seem to click
+    on the same report within ``seconds``. Clicks are dealt to hours, and each also stands as a
+    witness in the next hour if it lies near the border. Within an hour, sorted by time, the nearest click by
+    another reader is found by carrying the end of the last run of clicks by one reader along.
+    """
+    email = F.lower("contact_email")
+    at = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("event_ts"))
+    near, hour = seconds * 1_000_000, max(3600, 2 * seconds) * 1_000_000
+    clicks = clean.where(is_click(cfg)).select("export_id", email.alias("reader"), "report_title", at.alias("at"))
+    timed = clicks.where(F.col("reader").contains("@") & (F.col("at") % 86_400_000_000 != 0))
+    timed = timed.withColumn("domain", F.substring_index("reader", "@", -1))
+    hours = F.array_distinct(F.array(*[F.floor((F.col("at") + shift) / hour) for shift in (0, -near, near)]))
+    placed = timed.withColumn("own", F.floor(F.col("at") / hour)).withColumn("hour", F.explode(hours))
+    group = Window.partitionBy("domain", "report_title", "hour")
+    found = []
+    for order in ([F.asc("at"), F.asc("reader")], [F.desc("at"), F.desc("reader")]):
+        w = group.orderBy(*order)
+        other = F.when(F.lag("reader").over(w) != F.col("reader"), F.lag("at").over(w))
+        found.append((w, other))
+    marked = placed.withColumns({f"other_{i}": other for i, (_, other) in enumerate(found)})
+    nearest = [F.abs(F.last(f"other_{i}", ignorenulls=True).over(w) - F.col("at")) for i, (w, _) in enumerate(found)]
+    scanned = marked.select("export_id", "own", "hour", F.least(*nearest).alias("apart")).where((F.col("own") == F.col("hour")) & (F.col("apart") <= near))
+    counted = scanned.groupBy("export_id").agg(F.count(F.lit(1)).alias("scanner_clicks"))
+    totals = clean.groupBy("export_id").agg(count_if(is_click(cfg)).alias("total_clicks"), count_if(is_open(cfg)).alias("_opens"))
+    full = exports.select("export_id").join(totals, "export_id", "left").join(counted, "export_id", "left").fillna(0)
+    return full.select(
         "export_id",
-        F.lower(ws_trim("contact_email")).alias("contact_email"),
-        ws_trim("report_title").alias("report_title"),
+        "total_clicks",
+        "scanner_clicks",
+        click_rate(F.col("total_clicks"), F.col("_opens")).alias("click_rate"),
+        click_rate(F.col("total_clicks") - F.col("scanner_clicks"), F.col("_opens")).alias("reader_click_rate"),
     )
-    return both.where((F.col("contact_email") != "") & (F.col("report_title") != "")).distinct()
 
 
 def related_reports(read: DataFrame, k: int = 5) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from readlens.config import DEFAULT, CleanConfig
 from readlens.functions.numbers import click_rate, count_if
 from readlens.functions.text import is_in
+from readlens.plans.storage import stored
 
 KPI_COLUMNS = (
     "export_id",
@@ -202,3 +203,52 @@ def monthly_opens_change(monthly: DataFrame) -> DataFrame:
         change.cast("bigint").alias("change"),
         pct.alias("pct_change"),
     )
+
+
+def kpi_totals(clean: DataFrame, accounts: DataFrame, cfg: CleanConfig = DEFAULT) -> DataFrame:
+    """Opens, clicks, downloads and readers by account, product line and month, with all subtotals.
+
+    Events are first counted per reader, so that the eight groupings are taken over few rows.
+    """
+    dimensions = ["account", "leaf_product", "month"]
+    reader = F.when(is_open(cfg), F.col("contact_name")).alias("reader")
+    per_reader = (
+        clean.join(accounts.select("export_id", "account"), "export_id")
+        .groupBy(*dimensions, reader)
+        .agg(count_if(is_open(cfg)).alias("opens"), count_if(is_click(cfg)).alias("clicks"), count_if(is_download(cfg)).alias("downloads"))
+    )
+    split = [(F.grouping(d) == 0).alias(f"by_{name}") for d, name in zip(dimensions, ("account", "product", "month"), strict=True)]
+    totals = per_reader.cube(*dimensions).agg(
+        *split,
+        *[F.sum(c).alias(c) for c in ("opens", "clicks", "downloads")],
+        F.count_distinct("reader").alias("unique_readers"),
+    )
+    columns = ["by_account", "by_product", "by_month", *dimensions, "opens", "clicks", "downloads", "unique_readers"]
+    return totals.select(*columns, click_rate(F.col("clicks"), F.col("opens")).alias("click_rate"))
+
+
+def unusual_months(change: DataFrame, least_months: int = 6, least_exports: int = 5, limit: float = 3.0) -> DataFrame:
+    """Months whose opens leave an export's usual level by more than the season explains.
+
+    ``change`` is :func:`monthly_opens_change`; each export's first and last month are incomplete and
+    left out. What is expected is the export's median, times the season: the median over all
+    exports of how that month compares with their own medians.
+    """
+    export = Window.partitionBy("export_id")
+    full = (
+        change.select("export_id", "month", "opens", F.min("month").over(export).alias("_lo"), F.max("month").over(export).alias("_hi"))
+        .where((F.col("month") > F.col("_lo")) & (F.col("month") < F.col("_hi")))
+        .select("export_id", "month", "opens", F.count(F.lit(1)).over(export).alias("_n"))
+        .where(F.col("_n") >= least_months)
+    )
+    level = full.groupBy("export_id").agg(F.median("opens").alias("usual"))
+    months = stored(full.join(level, "export_id").select("export_id", "month", "opens", "usual"), "unusual_months")
+    ratio = F.col("opens") / F.col("usual")
+    season = months.where("usual > 0").groupBy("month").agg(F.median(ratio).alias("_median"), F.count(F.lit(1)).alias("_exports"))
+    season = season.select("month", F.when(F.col("_exports") >= least_exports, F.col("_median")).otherwise(F.lit(1.0)).alias("season"))
+    expected = F.col("usual") * F.coalesce("season", F.lit(1.0))
+    placed = months.join(season, "month", "left").select("export_id", "month", "opens", expected.alias("expected"))
+    off = placed.groupBy("export_id").agg(F.median(F.abs(F.col("opens") - F.col("expected"))).alias("_off"))
+    spread = F.greatest(F.lit(1.0), F.sqrt("expected"), 1.4826 * F.col("_off"))
+    judged = placed.join(off, "export_id").withColumn("deviation", (F.col("opens") - F.col("expected")) / spread)
+    return judged.select("export_id", "month", "opens", "expected", "deviation", (F.abs("deviation") > limit).alias("unusual"))

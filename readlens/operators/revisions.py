@@ -14,11 +14,10 @@ from readlens.config import CleanConfig, RawConfig
 from readlens.functions.numbers import count_if
 
 EVENT = ("contact_email", "event_action", "report_title", "event_ts")
-FIGURES = ("total_opens", "unique_readers", "total_clicks", "total_downloads")
 
 
 def compare_versions(rows: DataFrame, by: list[str], reads: Column, cfg: CleanConfig | RawConfig) -> DataFrame:
-    """Per ``by`` group, each of ``FIGURES`` with the suffixes ``_old`` and ``_new``, and events ``added`` and ``removed``.
+    """Per ``by`` group, each headline count with the suffixes ``_old`` and ``_new``, and events ``added`` and ``removed``.
 
     ``reads`` says which events make their contact a reader.
     """
@@ -43,28 +42,6 @@ def compare_versions(rows: DataFrame, by: list[str], reads: Column, cfg: CleanCo
     )
 
 
-def changed_since(runs: DataFrame, rows: DataFrame, reads: Column, cfg: CleanConfig | RawConfig) -> DataFrame:
-    """Requests whose figures differ between the rows landed by ``requested_at`` and all ``rows``.
-
-    ``rows`` are those that reach the dedup step, with their ``loaded_at``. They are joined
-    to each distinct request time of their export, so pass only ``runs`` that rows landed after.
-    """
-    requests = runs.select("export_id", "requested_at").distinct()
-    held = F.col("loaded_at") <= F.col("requested_at")
-    versions = rows.join(requests, "export_id").withColumn("old", held).withColumn("new", F.lit(True))
-    figures = compare_versions(versions, ["export_id", "requested_at"], reads, cfg)
-    changed = F.lit(False)
-    for f in FIGURES:
-        changed = changed | (F.col(f"{f}_old") != F.col(f"{f}_new"))
-    return runs.join(figures.where(changed), ["export_id", "requested_at"]).select(
-        "run_id",
-        "export_id",
-        "entry_point",
-        "requested_at",
-        *[F.col(f"{f}_{v}").alias(f"{f}_{name}") for f in FIGURES for v, name in (("old", "then"), ("new", "now"))],
-    )
-
-
 def check_deliveries(deliveries: DataFrame, lines: DataFrame, valid: DataFrame) -> DataFrame:
     """``delivery_id, export_id, unused``: why a corrected file is not used, null for the one that is.
 

@@ -22,7 +22,7 @@ from readlens.operators.cleaning import (
     restrict_to_ok,
     tag_rows,
 )
-from readlens.plans.storage import read_by_export, run_dir, write_by_export
+from readlens.plans.storage import read_by_export, run_dir, stored, write_by_export
 from readlens.sources import tables
 from readlens.sources.headers import check_headers, header_layouts, ok_exports
 
@@ -290,6 +290,40 @@ def related_reports_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return engagement.related_reports(read)
 
 
+def reading_paths_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The orders in which at least 1% of all readers open reports one after another."""
+    return engagement.reading_paths(engagement.titles_opened(cleaned(spark, base_dir), tables.portal_reads(spark, base_dir)))
+
+
+def reading_sessions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return engagement.reading_sessions(cleaned(spark, base_dir))
+
+
+def scanner_clicks_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return engagement.scanner_clicks(stored(cleaned(spark, base_dir), "scanned_events"), valid_exports(spark, base_dir))
+
+
+def kpi_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """KPIs by account, product line and month, with every subtotal and the grand total."""
+    clean = cleaned(spark, base_dir)
+    return metrics.kpi_totals(clean, accounts(spark, base_dir, clean))
+
+
+def unusual_months_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.unusual_months(monthly_opens_change_job(spark, base_dir))
+
+
+def period_readers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct readers over every range of months, from one stored summary per export and month."""
+    return sketches.period_readers(stored(sketches.monthly_reader_sketches(cleaned(spark, base_dir)), "reader_sketches"))
+
+
+def account_name_variants_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Account names that differ by case, white space or at most two edits."""
+    known = files(spark, base_dir).select("export_id").unionByName(tables.upload_files(spark, base_dir).select("export_id"))
+    return acc.name_variants(acc.account_uses(cleaned(spark, base_dir), tables.report_runs(spark, base_dir), known))
+
+
 # --- raw profile -----------------------------------------------------------------------------
 
 
