@@ -438,7 +438,7 @@ def reader_identity_clusters_job(spark: SparkSession, base_dir: str) -> DataFram
 def report_table_writes_job(
     spark: SparkSession, base_dir: str, folder: str | None = None, fmt: str = "parquet"
 ) -> DataFrame:
-    """Write the seven clean-profile report tables of every valid export; return rows written."""
+    """Write the clean-profile report tables of every valid export, all but the product shares; return rows written."""
     from readlens.plans.report import account_report, write_report_tables
 
     folder = folder or run_dir(spark, "report_tables")
@@ -447,4 +447,5 @@ def report_table_writes_job(
     clean = read_by_export(spark, path, CLEAN_SCHEMA)
     fls = files(spark, base_dir)
     report = account_report(clean, classified(spark, base_dir), check_headers(fls), ok_exports(fls))
+    del report["product_share"]  # follows from top_products
     return write_report_tables(report, folder, fmt)

@@ -9,9 +9,11 @@ request is a row with its status, never an exception that stops the others.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from readlens.config import CANONICAL, COLUMN_OF, READER_NULL_TOKENS, REPORT_NAME_SUFFIX
 from readlens.functions.labels import filename_account, report_name
@@ -87,7 +89,7 @@ def served_web_runs(spark: SparkSession, base_dir: str, folder: str) -> tuple[Da
     classified, checked = _classified_exports(spark, base_dir, runs.select("export_id").distinct())
     write_by_export(classified, os.path.join(folder, "classified_rows"))
     classified = read_by_export(spark, os.path.join(folder, "classified_rows"), CLASSIFIED_SCHEMA)
-    checked.write.parquet(os.path.join(folder, "header_checks"))
+    checked.write.mode("overwrite").parquet(os.path.join(folder, "header_checks"))
     checked = spark.read.schema(checked.schema).parquet(os.path.join(folder, "header_checks"))
     clean = classified.where(F.col("drop_reason").isNull())
     valid = checked.where(F.col("status") == "ok").select("export_id")
@@ -108,7 +110,7 @@ def served_web_runs(spark: SparkSession, base_dir: str, folder: str) -> tuple[Da
         "n_readers",
         "total_pages",
     )
-    served.write.parquet(os.path.join(folder, "runs"))
+    served.write.mode("overwrite").parquet(os.path.join(folder, "runs"))
     return spark.read.schema(served.schema).parquet(os.path.join(folder, "runs")), classified, checked
 
 
@@ -128,7 +130,7 @@ def web_report_runs(spark: SparkSession, base_dir: str, out_dir: str | None = No
         write_grouped(df.join(names, "export_id"), os.path.join(folder, name), ["report_name"])
     reasons = checked.select("export_id", F.col("status").alias("reason"), "missing")
     rejected = served.where(F.col("status") != "ok").select("run_id", "export_id", "status")
-    rejected.join(reasons, "export_id", "left").write.parquet(os.path.join(folder, "rejected_runs"))
+    rejected.join(reasons, "export_id", "left").write.mode("overwrite").parquet(os.path.join(folder, "rejected_runs"))
     return served
 
 
@@ -201,7 +203,8 @@ def _workbook_rows(
 def cli_report_runs(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Serve every command-line request with the raw profile, or mark it failed.
 
-    A workbook that may be read and holds no rows is served, with counts of zero.
+    Report tables are written under ``out_dir/<table>/report_path=<path>/`` (a fresh folder when not
+    given). ``out_dir/report_files`` says for every ``report_path`` in which folder each of its tables lies. A workbook that may be read and holds no rows is served, with counts of zero.
     """
     runs = distinct_runs(tables.report_runs(spark, base_dir), "cli")
     folder = out_dir or run_dir(spark, "cli_report_runs")
@@ -224,7 +227,7 @@ def cli_report_runs(spark: SparkSession, base_dir: str, out_dir: str | None = No
         F.coalesce(F.col("output_path"), default_path).alias("report_path"),
         *[F.when(ok, F.col(c)).alias(c) for c in RUN_KPIS],
     )
-    out.write.parquet(os.path.join(folder, "runs"))
+    out.write.mode("overwrite").parquet(os.path.join(folder, "runs"))
     out = spark.read.parquet(os.path.join(folder, "runs"))
     paths = out.where(F.col("status") == "ok").select("export_id", "report_path").distinct()
     report = {
@@ -237,9 +240,20 @@ def cli_report_runs(spark: SparkSession, base_dir: str, out_dir: str | None = No
     }
     for name, df in report.items():
         write_grouped(df.join(paths, "export_id"), os.path.join(folder, name), ["report_path"])
+    written = reduce(DataFrame.unionByName, [_table_folders(spark, folder, name, df) for name, df in report.items()])
+    written.join(paths.select("report_path").distinct(), "report_path").write.mode("overwrite").parquet(f"{folder}/report_files")
     return out
 
 
+def _table_folders(spark: SparkSession, folder: str, name: str, df: DataFrame) -> DataFrame:
+    """``report_path, table_name, folder`` of the reports that have rows in a table."""
+    schema = StructType([*df.schema.fields, StructField("report_path", StringType())])
+    # The file's path comes as a URL, in which a plus sign stands for itself.
+    place = F.url_decode(F.replace(F.regexp_extract(F.col("_metadata.file_path"), "^(.*)/[^/]*$", 1), F.lit("+"), F.lit("%2B")))
+    held = spark.read.schema(schema).parquet(os.path.join(folder, name))
+    return held.select("report_path", F.lit(name).alias("table_name"), place.alias("folder")).distinct()
+
+
 def account_report_bundle_raw(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The command-line report's tables of every export that it can serve, requested or not.
 
@@ -249,9 +263,9 @@ def account_report_bundle_raw(spark: SparkSession, base_dir: str, out_dir: str |
     """
     folder = out_dir or run_dir(spark, "account_report_bundle_raw")
     as_read, checked = _workbook_rows(spark, base_dir)
-    checked.write.parquet(f"{folder}/checked")
+    checked.write.mode("overwrite").parquet(f"{folder}/checked")
     checked = spark.read.schema(checked.schema).parquet(f"{folder}/checked")
-    checked.where(F.col("reason").isNotNull()).write.parquet(f"{folder}/left_out")
+    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{folder}/left_out")
     write_by_export(raw.raw_rows(as_read), f"{folder}/raw_events")
     rows = read_by_export(spark, f"{folder}/raw_events", jobs.CLEAN_SCHEMA)
     products = raw.top_products_raw(rows)

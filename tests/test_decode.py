@@ -125,3 +125,12 @@ def test_folder_of_files_reads_like_uploads(spark, tmp_path):
     names = {r[0] for r in rows.select("export_id").distinct().collect()}
     assert names == {"new/Analytics_A+B &%41 Co.v2.csv", "Analytics_Northwind.xlsx"}
     assert rows.count() == 17 + 16
+
+
+def test_phonetic_guides_are_no_part_of_a_cell(monkeypatch):
+    """Made-up workbook whose strings carry reading aids, as East Asian ones do."""
+    import tests.xlsx as xlsx
+
+    guided = '東京</t></r><rPh sb="0" eb="2"><t>トウキョウ</t></rPh><r><t>都'
+    monkeypatch.setattr(xlsx, "escape", lambda s: f"</t><r><t>{guided}</t></r><t>" if s == "city" else s)
+    assert [cells for _, cells in decode_xlsx(xlsx.build_xlsx([["head"], ["city"]]))] == [["head"], ["東京都"]]

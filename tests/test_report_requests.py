@@ -46,6 +46,9 @@ def base_dir(spark, tmp_path_factory) -> str:
         (4, "up/Analytics_Broken.xlsx", "Analytics_Broken.xlsx", b"not a workbook"),
     ]
     runs = [(10 * kind + u[0], u[1], entry, None, None, NOW) for kind, entry in ((1, "web"), (2, "cli")) for u in uploads]
+    typed = [(i, t) for i, t in enumerate(["", "  ", "My Co"])]
+    runs += [(100 * kind + i, up, entry, t, None, NOW) for kind, entry, up in ((1, "web", uploads[0][1]), (2, "cli", uploads[1][1])) for i, t in typed]
+    runs.append((203, uploads[1][1], "cli", None, "out/a b=1.pdf", NOW))
     for name, rows, schema in (
         ("read_events", [], EVENTS),
         ("export_files", [], FILES),
@@ -58,7 +61,7 @@ def base_dir(spark, tmp_path_factory) -> str:
 
 def test_dashboard_requests_for_uploads(spark, base_dir, tmp_path):
     out = {r["run_id"]: r for r in web_report_runs(spark, base_dir, str(tmp_path / "web")).collect()}
-    assert {i: r["status"] for i, r in out.items()} == {11: "ok", 12: "ok", 13: "rejected", 14: "rejected"}
+    assert {i: r["status"] for i, r in out.items() if i < 100} == {11: "ok", 12: "ok", 13: "rejected", 14: "rejected"}
     assert (out[11]["total_opens"], out[12]["total_opens"], out[13]["total_opens"]) == (1, 0, None)
     assert out[12]["total_pages"] == 2
     notes = spark.read.parquet(str(tmp_path / "web" / "quality_notes")).collect()
@@ -68,10 +71,34 @@ def test_dashboard_requests_for_uploads(spark, base_dir, tmp_path):
     assert rejected[14]["reason"] == "unreadable"
 
 
+def test_typed_account_names(spark, base_dir):
+    """An empty name counts as none on the dashboard and as typed on the command line; a blank one counts as typed on both."""
+    web, cli = ({r["run_id"] % 100: (r["account"], r[4]) for r in job(spark, base_dir).collect() if r["run_id"] >= 100} for job in (web_report_runs, cli_report_runs))
+    assert web == {0: ("x", "x_Readership_Report"), 1: ("  ", "___Readership_Report"), 2: ("My Co", "My_Co_Readership_Report")}
+    assert cli == {
+        0: ("", "_Readership_Report.pdf"),
+        1: ("  ", "___Readership_Report.pdf"),
+        2: ("My Co", "My_Co_Readership_Report.pdf"),
+        3: ("Empty", "out/a b=1.pdf"),
+    }
+
+
+def test_report_files_say_where_tables_lie_after_a_second_run(spark, base_dir, tmp_path):
+    for _ in range(2):
+        out = cli_report_runs(spark, base_dir, str(tmp_path)).where("status = 'ok'").collect()
+        web_report_runs(spark, base_dir, str(tmp_path / "web"))
+    files = {(r["report_path"], r["table_name"]): r["folder"] for r in spark.read.parquet(str(tmp_path / "report_files")).collect()}
+    for run in out:
+        kpis = spark.read.parquet(files[run["report_path"], "kpi_summary"]).collect()
+        assert [k["export_id"] for k in kpis] == [run["export_id"]]
+    shares = spark.read.parquet(str(tmp_path / "web" / "product_share"))
+    assert shares.count() == spark.read.parquet(str(tmp_path / "web" / "top_products")).count()
+
+
 def test_command_line_requests_for_uploads(spark, base_dir):
     out = {r["run_id"]: r for r in cli_report_runs(spark, base_dir).collect()}
     # One date that doesn't parse fails the whole workbook; an empty one is served.
-    assert {i: r["status"] for i, r in out.items()} == {21: "failed", 22: "ok", 23: "failed", 24: "failed"}
+    assert {i: r["status"] for i, r in out.items() if i < 100} == {21: "failed", 22: "ok", 23: "failed", 24: "failed"}
     assert (out[22]["total_opens"], out[22]["click_rate"], out[22]["date_min"]) == (0, 0.0, None)
 
 
