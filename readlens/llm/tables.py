@@ -7,9 +7,10 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readlens.plans.storage import run_dir
+from readlens.plans.storage import stored
 from readlens.sources.tables import read_table
 
+__all__ = ["documents", "if_few", "join_groups", "rows_that_stay", "runs", "stored"]
 
 BROADCAST_ROWS = 1_000_000
 
@@ -18,17 +19,6 @@ def documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "documents")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared work folder and read back.
-
-    The plan starts anew at the files, so a lost executor costs the tasks that
-    it ran, and nothing upstream is computed twice.
-    """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join ``rows`` with a table of one row per ``key`` when some keys hold a large share of the rows.
 
