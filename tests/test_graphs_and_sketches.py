@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from readlens.catalog import JOBS
-from readlens.operators.graphs import connected_components
+from readlens.operators.graphs import connected_components, with_least
 from readlens.plans import jobs
 
 
@@ -136,3 +136,17 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001, partitions):
         assert sorted(map(tuple, JOBS["kpi_summary"](spark, sf0001).collect())) == base
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_neighbours_of_a_hub_are_spread_over_tasks(spark):
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        star = spark.range(1, 100_001).selectExpr("0L AS src", "id AS dst")
+        tasks = [r["count"] for r in with_least(star).where("m = 1").groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert sum(tasks) == 100_000
+    assert max(tasks) < 40_000

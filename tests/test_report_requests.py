@@ -30,7 +30,7 @@ NOW = dt.datetime(2024, 3, 1)
 
 def record(**cells) -> list:
     """A made-up event in the order of the header."""
-    base = dict.fromkeys(CANONICAL, "x") | {"EventAction": "initial_open", "EventDate": "2024-01-05 10:00:00"}
+    base = dict.fromkeys(CANONICAL, "x") | {"EventSource": "email", "EventAction": "initial_open", "EventDate": "2024-01-05 10:00:00"}
     return [(base | cells)[c] for c in CANONICAL]
 
 
