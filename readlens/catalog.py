@@ -92,6 +92,7 @@ JOBS: dict[str, Job] = {
     "reader_lapse_prediction": learning.reader_lapse_prediction,
     "report_recommendations": learning.report_recommendations,
     "related_reports": jobs.related_reports_job,
+    "report_catalogue": jobs.report_catalogue_job,
     "reading_paths": jobs.reading_paths_job,
     "reading_sessions": jobs.reading_sessions_job,
     "scanner_clicks": jobs.scanner_clicks_job,

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.fpm import PrefixSpan
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from readlens.config import DEFAULT, CleanConfig
@@ -133,13 +133,15 @@ def report_reach(clean: DataFrame, cfg: CleanConfig = DEFAULT) -> DataFrame:
     return ranked.drop("_all").withColumn("rank", F.col("rank").cast("bigint"))
 
 
+def author_list(cell: str) -> Column:
+    """The authors named in a cell, parted by ``;``, each once and in order."""
+    return F.array_distinct(F.filter(F.transform(F.split(cell, ";"), lambda a: ws_trim(a)), lambda a: a != ""))
+
+
 def analyst_reach(clean: DataFrame, cfg: CleanConfig = DEFAULT) -> DataFrame:
     """Opens credited to each individual author (the authors cell split at ``;``)."""
     opens = opens_of(clean, cfg).where(F.col("authors").isNotNull())
-    parts = F.array_distinct(
-        F.filter(F.transform(F.split("authors", ";"), lambda a: ws_trim(a)), lambda a: a != "")
-    )
-    exploded = opens.select("export_id", "report_title", F.explode(parts).alias("author"))
+    exploded = opens.select("export_id", "report_title", F.explode(author_list("authors")).alias("author"))
     return exploded.groupBy("author").agg(
         F.count(F.lit(1)).cast("bigint").alias("opens"),
         F.count_distinct("export_id").cast("bigint").alias("exports_reached"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from readlens.config import DEFAULT
 from readlens.operators import accounts as acc
-from readlens.operators import audits, engagement, identity, metrics, rankings, raw, sketches
+from readlens.operators import audits, catalogue, engagement, identity, metrics, rankings, raw, sketches
 from readlens.operators.cleaning import (
     CLEAN_COLUMNS,
     classify_rows,
@@ -290,6 +290,15 @@ def related_reports_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return engagement.related_reports(read)
 
 
+def report_catalogue_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Authors and product line of every report; the events filled from it are written to ``out_dir/clean_events``."""
+    folder = out_dir or run_dir(spark, "report_catalogue")
+    clean = stored(cleaned(spark, base_dir), "catalogued_events")
+    reports = stored(catalogue.report_catalogue(clean), "catalogue")
+    write_by_export(catalogue.fill_from_catalogue(clean, reports), f"{folder}/clean_events")
+    return reports
+
+
 def reading_paths_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The orders in which at least 1% of all readers open reports one after another."""
     return engagement.reading_paths(engagement.titles_opened(cleaned(spark, base_dir), tables.portal_reads(spark, base_dir)))
