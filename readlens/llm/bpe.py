@@ -24,23 +24,26 @@ import re
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
+from functools import lru_cache
+from itertools import chain, count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from tokenizers import Regex
+from tokenizers.normalizers import Lowercase, Replace
 
+from readlens.llm import byte_tokens
 from readlens.llm.byte_tokens import byte_symbols
 from readlens.llm.tables import runs
 
 WORD_END = "</w>"
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 # str.split() also splits at these four, which are not white space to the tokenizer.
 SEPARATORS = re.compile(r"[\x1c-\x1f]")
-WHITE_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+WHITE_SPACE = re.compile(f"[{byte_tokens.WHITE_SPACE}]+")
 
 GAP, MERGED = -1, -2  # what stands between words, and in place of a symbol that joined its left neighbour
 
@@ -52,8 +55,33 @@ CODES = pa.schema(
 )
 
 
+class Letters(NamedTuple):
+    """What depends on the version of Unicode, as the tokenizers library has it."""
+
+    words: str  # the pattern of words
+    lower: dict[int, str]  # small letters that Python doesn't know
+
+
+@lru_cache(maxsize=1)
+def library_letters() -> Letters:
+    every = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x110000))))
+
+    def ranges(others: str) -> str:
+        found = Replace(Regex(others), " ").normalize_str(every).split(" ")
+        return "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run in found if run)
+
+    letters, digits, rest = ranges(r"[^\p{L}]+"), ranges(r"[^\p{N}]+"), ranges(r"[\s\p{L}\p{N}]+")
+    small = [c for c in every[:0x20000] if c == c.lower() and not c.isspace()]  # no later letter has a capital
+    lowered = Lowercase().normalize_str(" ".join(small)).split(" ")
+    return Letters(
+        f"'s|'t|'re|'ve|'m|'ll|'d|[{letters}]+|[{digits}]|[{rest}]+",
+        {ord(c): low for c, low in zip(small, lowered, strict=True) if c != low},
+    )
+
+
 class WordBpe:
-    def __init__(self, vocabulary: str):
+    def __init__(self, vocabulary: str, letters: Letters):
+        self.words, self.lower = re.compile(letters.words), letters.lower
         spec = json.loads(vocabulary)
         vocab, merges = spec["model"]["vocab"], spec["model"]["merges"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -138,7 +166,7 @@ class WordBpe:
         numbers: dict[str, int] = defaultdict(count().__next__)
         coded = [np.fromiter(map(numbers.__getitem__, self.split(text)), np.int32) for text in texts]
         words: dict[str, int] = defaultdict(count().__next__)
-        parts = [[~self.special[s]] if s in self.special else [words[w] for w in WORDS.findall(s)] for s in numbers]
+        parts = [[~self.special[s]] if s in self.special else [words[w] for w in self.words.findall(s if s.isascii() else s.translate(self.lower))] for s in numbers]
         ids = self.encode_words(list(words)) if words else []
         known = [
             ids[p[0]] if len(p) == 1 and p[0] >= 0 else b"".join(ids[i] if i >= 0 else (~i).to_bytes(4, "little") for i in p)
@@ -174,10 +202,10 @@ def encode_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", t
     Returns ``doc_id, n_tokens`` and the SHA-256 digests of the ids (little-endian
     unsigned 32-bit integers) and of the decoded text.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, library_letters()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = WordBpe(shared.value)
+        bpe = WordBpe(*shared.value)
         for batch in batches:
             sizes, ids_digests, text_digests = [], [], []
             texts = [t or "" for t in batch.column(1).to_pylist()]

@@ -1,7 +1,7 @@
 """Document fingerprints that can be added and taken apart: a homomorphic multiset hash.
 
 A document is the multiset of its paragraphs (its lines). Every paragraph is hashed to a
-wide vector, and the fingerprint is the sum of these vectors, each lane modulo 2^16. So
+wide vector, and the fingerprint is the sum of these vectors, each lane modulo 2^32. So
 order doesn't matter, and a paragraph is inserted or deleted by adding or subtracting
 its vector, without reading the rest of the document.
 
@@ -12,7 +12,8 @@ two documents' lanes estimates how much of their text they share.
 
 Defined cases: a null text counts as empty; an empty text has one empty paragraph; texts
 without words are alike only if they are equal; rows that repeat an id follow one
-another as documents of their own; null ids come first.
+another as documents of their own; null ids come first. Lanes are wide enough for the
+longest text that a row can hold, however often it repeats a line.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from readlens.llm.shingles import shingle_hashes
 
-EQUALITY_LANES, LIKENESS_LANES, RUN_WORDS = 64, 256, 3
+EQUALITY_LANES, LIKENESS_LANES, RUN_WORDS = 32, 256, 3
 EDITS = pa.schema(
     [
         ("doc_id", pa.int64()),
@@ -47,16 +48,19 @@ EDITS = pa.schema(
 
 @lru_cache(maxsize=4096)
 def paragraph_vector(paragraph: str) -> np.ndarray:
-    drawn = hashlib.shake_128(paragraph.encode()).digest(2 * EQUALITY_LANES)
+    drawn = hashlib.shake_128(paragraph.encode()).digest(4 * EQUALITY_LANES)
     runs = shingle_hashes(paragraph, RUN_WORDS)
     signs = np.where(runs >> np.uint64(63), 1.0, -1.0)
     lanes = np.bincount((runs % np.uint64(LIKENESS_LANES)).astype(np.int64), signs, LIKENESS_LANES)
-    return np.concatenate([np.frombuffer(drawn, "<u2"), lanes.astype(np.int64).astype("<u2")])
+    return np.concatenate([np.frombuffer(drawn, "<u4"), lanes.astype(np.int64).astype("<u4")])
 
 
 def fingerprint(text: str) -> np.ndarray:
     """The sum of the vectors of the text's paragraphs."""
-    return np.sum([paragraph_vector(p) for p in text.split("\n")], axis=0, dtype="<u2")
+    total = np.zeros(EQUALITY_LANES + LIKENESS_LANES, "<u4")
+    for paragraph in text.split("\n"):
+        total += paragraph_vector(paragraph)
+    return total
 
 
 def written(vector: np.ndarray) -> str:
@@ -67,7 +71,7 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """How alike two fingerprinted documents are, from 0 to 1; 1 if they are equal."""
     if np.array_equal(a, b):
         return 1.0
-    x, y = (v[EQUALITY_LANES:].astype("<i2").astype(float) for v in (a, b))
+    x, y = (v[EQUALITY_LANES:].astype("<i4").astype(float) for v in (a, b))
     size = np.sqrt((x @ x) * (y @ y))
     return float(np.clip(x @ y / size, 0, 1)) if size else 0.0
 

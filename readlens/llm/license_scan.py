@@ -9,7 +9,8 @@ first words that no match can miss; passages outside the size bounds are never c
 Defined cases: null, empty and one-word texts have no bigrams and match nothing; a text
 that holds a notice several times yields each place; when several templates match words in
 common, the one that explains most of them counts. A licence of a certain version matches only
-passages that name this version, so an unlisted one is not taken for its neighbour.
+passages that name this version, so an unlisted one is not taken for its neighbour. Texts of
+any length are scanned whole, in time that grows with their length.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -105,6 +107,39 @@ TEMPLATES = {
         "following conditions: The above copyright notice and this permission notice shall be included in all "
         "copies or substantial portions of the Software.",
     ],
+    "ISC": [
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
+    "Unlicense": [
+        "Released under the Unlicense.",
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, "
+        "publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, "
+        "for any purpose, commercial or non-commercial, and by any means.",
+    ],
+    **by_version(
+        "CC0",
+        ["1.0"],
+        [
+            "Released under CC0[ #].",
+            "To the extent possible under law, the author has waived all copyright and related or neighboring rights to "
+            "this work[ under CC0 #].",
+        ],
+    ),
+    **by_version("BSL", ["1.0"], ["Distributed under the Boost Software License[, Version #]."]),
+    **by_version(
+        "Artistic",
+        ["1.0", "2.0"],
+        ["Licensed under the Artistic License[, version #].", "Licensed under the Artistic License[ #]."],
+    ),
+    "Zlib": [
+        "Released under the zlib License.",
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be "
+        "held liable for any damages arising from the use of this software. Permission is granted to anyone to use this "
+        "software for any purpose, including commercial applications, and to alter it and redistribute it freely, "
+        "subject to the following restrictions:",
+    ],
     "BSD-2-Clause": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met: 1. Redistributions of source code must retain the above copyright "
@@ -182,29 +217,31 @@ class Templates:
         name, wanted = self.known[i]
         size = wanted.total()
         longest = int(size * (2 - self.threshold) / self.threshold)
+        inside, common = Counter(), 0  # the template's bigrams in a window that slides from cue to cue
+        first = last = 0
         done = -1
         for cue in cued:
             if cue <= done:
                 continue
-            best = (0.0, 0, 0, 0)
-            window = range(max(0, cue - longest + 1), min(len(bigrams), cue + longest))
-            if not self._versioned(i, bigrams[window.start : window.stop]):
+            low, high = max(0, cue - longest + 1), min(len(bigrams), cue + longest)
+            if low >= last:
+                inside.clear()
+                common, first, last = 0, low, low
+            for bigram in bigrams[last:high]:
+                if bigram in wanted:
+                    inside[bigram] += 1
+                    common += inside[bigram] <= wanted[bigram]
+            for bigram in bigrams[first:low]:
+                if bigram in wanted:
+                    common -= inside[bigram] <= wanted[bigram]
+                    inside[bigram] -= 1
+            first, last = low, high
+            if 2 * common < self.threshold * (size + common) or not self._versioned(i, bigrams[low:high]):
                 continue
-            hits = [at for at in window if bigrams[at] in wanted]
-            for start in (h for h in hits if h <= cue):
-                if best[0] == 1:
-                    break
-                left, shared = Counter(wanted), 0
-                for end in (h for h in hits if start <= h < start + longest):
-                    if left[bigrams[end]] > 0:
-                        left[bigrams[end]] -= 1
-                        shared += 1
-                    if end >= cue:
-                        length = end - start + 1
-                        best = max(best, (2 * shared / (size + length), length, -start, end))
-            dice, length, start, end = best[0], best[1], -best[2], best[3]
+            dice, start, end = best_passage(bigrams, wanted, cue, low, high, longest)
             if dice >= self.threshold and self._versioned(i, bigrams[start : end + 1]):
                 done = end
+                length = end - start + 1
                 # The bigrams shared, less those of the passage and of the template that are not.
                 yield (1.5 * dice - 1) * (size + length), name, dice, start, length + 1
 
@@ -213,6 +250,28 @@ class Templates:
         return not self.versions[i] or any(not self.versions[i].isdisjoint(bigram) for bigram in passage)
 
 
+def best_passage(
+    bigrams: list[tuple[str, str]], wanted: Counter, cue: int, low: int, high: int, longest: int
+) -> tuple[float, int, int]:
+    """Dice coefficient, start and end of the passage around ``cue`` that is most like ``wanted``; of equals the longest, then the first."""
+    hits, full = [], []  # where ``wanted`` is met, and the last start from which that is once too often
+    met: dict[tuple[str, str], list[int]] = defaultdict(list)
+    for at in range(low, high):
+        bigram = bigrams[at]
+        if bigram in wanted:
+            hits.append(at)
+            full.append(met[bigram][-wanted[bigram]] if len(met[bigram]) >= wanted[bigram] else -1)
+            met[bigram].append(at)
+    ends = np.array(hits)
+    starts = ends[ends <= cue, None]
+    shared = ((ends >= starts) & (starts > np.array(full))).cumsum(axis=1)
+    length = np.maximum(ends - starts + 1, 1)
+    dice = np.where((ends >= cue) & (length <= longest), 2 * shared / (wanted.total() + length), 0)
+    row, column = np.nonzero(dice == dice.max())
+    best = np.lexsort((row, -length[row, column]))[0]
+    return float(dice[row[best], column[best]]), int(starts[row[best], 0]), int(ends[column[best]])
+
+
 def spellings_of_version(name: str) -> set[str]:
     """How texts write the version at the end of a licence's identifier."""
     version = re.search(r"-(\d+\.\d+)$", name)

@@ -14,7 +14,8 @@ Only lengths move, not ids. Pieces are dealt at random into groups of about
 more than packing everything at once would, whatever the number of groups.
 
 Defined cases: a null or empty text is a document of one token, the end id; rows
-that repeat an id are packed as documents of their own; an empty table gives no rows.
+that repeat an id are packed as documents of their own; an empty table gives no rows;
+texts of any length are cut whole, also if they are one run of white space.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from readlens.llm.byte_tokens import byte_encoding
+from readlens.llm.byte_tokens import byte_encoding, encode
 from readlens.llm.tables import stored
 
 PIECES = pa.schema(
@@ -64,7 +65,7 @@ def pieces(docs: DataFrame, vocabulary: str, end_id: int, size: int, id_col: str
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(encode(encoding, text.as_py() or ""), end_id).astype("<u4")
                 first = len(ids) % size or size
                 starts = [0, *range(first, len(ids), size)]
                 for piece, (start, end) in enumerate(zip(starts, [*starts[1:], len(ids)], strict=True)):

@@ -5,7 +5,9 @@ its subdomains where the URL's path starts with the rule's, and the longest rule
 
 URLs that no rule covers are judged by association rules: Spark's FP-growth mines
 combinations of URL tokens that go with a bad label, and rules with enough support and
-confidence are kept. To match them, each rule is filed under its rarest token only, so a
+confidence are kept. Tokens that always occur together in the labelled URLs, like the
+parameters of a tracking link, are mined as one item, named after the first of them, and any
+of them stands for it later on; so mining stays short and no rule is lost. To match them, each rule is filed under its rarest token only, so a
 URL meets just the rules that it may fulfil, and the rest of the combination is checked
 on the spot.
 
@@ -17,10 +19,10 @@ labels, or without rules good enough, the verdict is ``allow``.
 from __future__ import annotations
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from readlens.llm.tables import join_groups, stored
+from readlens.llm.tables import if_few, join_groups, stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BAD = "label:bad"
@@ -58,41 +60,61 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(F.filter(F.concat(labels, parts, keys), lambda x: x != "host:"))
 
 
-def mine_rules(labelled: DataFrame, support: float, confidence: float, least_bad: int) -> DataFrame:
-    """``tokens, confidence`` of the combinations that go with a bad label.
+def token_items(urls: DataFrame, least: float) -> DataFrame:
+    """``token, item`` of the tokens in at least ``least`` of the labelled ``urls`` (``url, n``).
+
+    Tokens found in exactly the same URLs share an item.
+    """
+    places = F.sum(F.xxhash64("url").cast("decimal(20,0)"))
+    counted = urls.select("url", "n", F.explode(url_tokens(F.col("url"))).alias("token")).groupBy("token")
+    found = counted.agg(F.sum("n").alias("n"), places.alias("places")).where(F.col("n") >= least)
+    return found.select("token", F.min("token").over(Window.partitionBy("n", "places")).alias("item"))
+
+
+def with_items(urls: DataFrame, items: DataFrame) -> DataFrame:
+    """Distinct ``urls`` with the array ``items`` of what their tokens stand for."""
+    tokens = urls.select("*", F.explode_outer(url_tokens(F.col("url"))).alias("token"))
+    return tokens.join(if_few(items), "token", "left").groupBy(*urls.columns).agg(F.collect_set("item").alias("items"))
+
+
+def mine_rules(labelled: DataFrame, support: float, confidence: float, least_bad: int) -> tuple[DataFrame, DataFrame]:
+    """``needs, confidence`` of the combinations of items that go with a bad label, and each token's item.
 
     ``labelled`` has ``url`` and a boolean ``bad``. ``support`` is the least share of
     labelled URLs that hold the combination and are bad, ``least_bad`` their least number, so
     that a few URLs of a small table make no rule by chance.
     """
-    known = labelled.where("url IS NOT NULL AND bad IS NOT NULL")
-    enough = (least_bad - 0.5) / max(known.count(), 1)  # half a URL less, for rounding
-    baskets = known.select(
-        F.concat(url_tokens(F.col("url")), F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array())).alias("items")
-    )
-    model = FPGrowth(itemsCol="items", minSupport=min(max(support, enough), 1.0), minConfidence=confidence).fit(baskets)
+    known = labelled.where("url IS NOT NULL AND bad IS NOT NULL").groupBy("url", "bad").agg(F.count(F.lit(1)).alias("n"))
+    known = stored(known, "labelled-urls")
+    total = max(known.agg(F.sum("n")).first()[0] or 0, 1)
+    enough = (least_bad - 0.5) / total  # half a URL less, for rounding
+    least = min(max(support, enough), 1.0)
+    items = stored(token_items(known.groupBy("url").agg(F.sum("n").alias("n")), least * total), "url-items")
+    label = F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array())
+    baskets = with_items(known, items).select(F.concat("items", label).alias("items"), F.explode(F.sequence(F.lit(1), "n")))
+    model = FPGrowth(itemsCol="items", minSupport=least, minConfidence=confidence).fit(baskets)
     good = (F.col("consequent")[0] == BAD) & (F.col("support") >= enough)
-    return model.associationRules.where(good).select(F.col("antecedent").alias("tokens"), "confidence")
+    return model.associationRules.where(good).select(F.col("antecedent").alias("needs"), "confidence"), items
 
 
-def matched(urls: DataFrame, rules: DataFrame) -> DataFrame:
+def matched(urls: DataFrame, rules: DataFrame, items: DataFrame) -> DataFrame:
     """``url, rule_confidence`` of the distinct ``urls`` that fulfil a rule, by the surest one."""
     rules = stored(rules, "url-rules")
-    tokens = stored(urls.select("url", url_tokens(F.col("url")).alias("tokens")).distinct(), "url-tokens")
-    in_rules = rules.select(F.explode("tokens").alias("token")).distinct()
-    met = tokens.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("urls"))
-    rarity = in_rules.join(met, "token", "left").fillna(0, subset=["urls"])
+    found = stored(with_items(urls.select("url").distinct(), items), "url-tokens")
+    in_rules = rules.select(F.explode("needs").alias("item")).distinct()
+    met = found.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("urls"))
+    rarity = in_rules.join(met, "item", "left").fillna(0, subset=["urls"])
     filed = (
-        rules.select("tokens", "confidence", F.explode("tokens").alias("token"))
-        .join(rarity, "token")
-        .groupBy("tokens", "confidence")
-        .agg(F.min(F.struct("urls", "token")).alias("rarest"))
-        .select(F.col("tokens").alias("needs"), "confidence", F.col("rarest.token").alias("token"))
+        rules.select("needs", "confidence", F.explode("needs").alias("item"))
+        .join(rarity, "item")
+        .groupBy("needs", "confidence")
+        .agg(F.min(F.struct("urls", "item")).alias("rarest"))
+        .select("needs", "confidence", "rarest.item")
     )
     return (
-        tokens.select("url", "tokens", F.explode("tokens").alias("token"))
-        .join(filed, "token")
-        .where(F.size(F.array_except("needs", "tokens")) == 0)
+        found.select("url", "items", F.explode("items").alias("item"))
+        .join(filed, "item")
+        .where(F.size(F.array_except("needs", "items")) == 0)
         .groupBy("url")
         .agg(F.max("confidence").alias("rule_confidence"))
     )
@@ -116,7 +138,7 @@ def judge_urls(
     rows = pages.select(F.col(id_col).alias("page_id"), url.alias("url"), host_of(url).alias("host"), path_of(url).alias("path"))
     rows = rows.withColumn("rule", site_rule(F.col("host"), F.col("path"), site_rules))
     open_urls = rows.where("rule IS NULL AND url IS NOT NULL").select("url")
-    found = matched(open_urls, mine_rules(labelled, support, confidence, least_bad))
+    found = matched(open_urls, *mine_rules(labelled, support, confidence, least_bad))
     by_site = F.coalesce(*[F.when(F.col("rule") == rule, F.lit(verdict)) for rule, verdict in site_rules.items()], F.lit(None))
     by_tokens = F.when(F.col("rule_confidence").isNotNull(), BLOCK).otherwise(ALLOW)
     return join_groups(rows, found, "url").select(

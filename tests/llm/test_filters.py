@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import zlib
 from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_unknown_language
 from readlens.llm import language_id, toxicity
-from readlens.llm.license_scan import TEMPLATES, Templates, scan_licenses
+from readlens.llm.license_scan import TEMPLATES, Templates, best_passage, scan_licenses
 from readlens.llm.queries import SITE_RULES, document_languages, document_toxicity
 from readlens.llm.sharding import mixture_shards
 from readlens.llm.url_filter import judge_urls
@@ -115,9 +117,73 @@ def test_a_few_bad_urls_make_no_rule(spark):
     assert few.where("verdict = 'block'").count() == 0
 
 
+def test_tokens_that_always_come_together_are_mined_as_one(spark):
+    tracking = "&".join(f"utm{chr(97 + i)}=1" for i in range(24))  # a made-up tracking link
+    labelled = [(f"http://s{i}.org/offer/{i}?{tracking}", True) for i in range(6)]
+    labelled += [(f"http://n{i}.org/news/{i}", False) for i in range(60)]
+    pages = ["http://new.org/x?utmc=4", f"http://new.org/y?{tracking}", "http://new.org/offer", "http://new.org/news", None]
+    found = judge_urls(
+        spark.createDataFrame(list(enumerate(pages)), "page_id long, url string"),
+        spark.createDataFrame(labelled, "url string, bad boolean"),
+        {"example.net/": "block"},
+    )
+    assert [r["verdict"] for r in found.orderBy("page_id").collect()] == ["block"] * 3 + ["allow"] * 2
+    assert found.limit(0).count() == 0
+
+
+def test_mined_rules_equal_a_count_of_all_combinations(spark):
+    rng = random.Random(8)
+    parts = ["casino", "poker", "news", "shop", "win"]
+    urls = ["http://s.org/" + "/".join(sorted(rng.sample(parts, rng.randint(1, 4)))) for _ in range(300)]
+    labelled = [(u, rng.random() < (0.9 if "casino" in u and "win" in u else 0.2)) for u in urls]
+    tokens = {u: {"host:s", "host:org", *(f"path:{p}" for p in u.split("/")[3:])} for u in urls}
+    surest: dict[str, float] = {}
+    every = sorted(set().union(*tokens.values()))
+    for needs in (set(c) for n in range(1, len(every) + 1) for c in combinations(every, n)):
+        flags = [bad for u, bad in labelled if needs <= tokens[u]]
+        if sum(flags) >= 5 and sum(flags) >= 0.6 * len(flags):
+            for u in tokens:
+                if needs <= tokens[u]:
+                    surest[u] = max(surest.get(u, 0), sum(flags) / len(flags))
+    pages = spark.createDataFrame([(i, u) for i, u in enumerate(tokens)], "page_id long, url string")
+    found = judge_urls(pages, spark.createDataFrame(labelled, "url string, bad boolean"), {"example.net/": "block"}).collect()
+    assert {u: r["rule_confidence"] for r, u in ((r, list(tokens)[r["page_id"]]) for r in found)} == {
+        u: pytest.approx(surest[u]) if u in surest else None for u in tokens
+    }
+    assert surest
+
+
+def test_long_texts_of_licence_words_are_scanned_whole():
+    known = Templates(TEMPLATES, 0.75)
+    notice = TEMPLATES["MIT"][1]
+    filler = "permission is hereby granted free of charge to any person " * 15_000
+    started = time.monotonic()
+    assert [m[0] for m in known.matches(filler + "x y z " + notice + " x y z " + filler)] == ["MIT"]
+    assert time.monotonic() - started < 60
+
+
+def test_the_best_passage_equals_brute_force():
+    rng = random.Random(4)
+    for _ in range(200):
+        wanted = Counter(rng.choices("abcdef", k=8))
+        text = rng.choices("abcdefxy", k=30)
+        cue = next((i for i, c in enumerate(text) if c in wanted), None)
+        if cue is None:
+            continue
+        spans = [(s, e) for s in range(cue + 1) for e in range(cue, 30) if e - s < 13 and text[s] in wanted and text[e] in wanted]
+        want = max(
+            (2 * (Counter(text[s : e + 1]) & wanted).total() / (8 + e - s + 1), e - s, -s, e) for s, e in spans
+        )
+        assert best_passage(text, wanted, cue, 0, 30, 13) == (want[0], -want[2], want[3])
+
+
+def test_no_documents_hold_no_licences(spark):
+    assert scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
 def test_every_template_is_found_in_a_text(spark):
     texts = [(i, f"Some words before.\n{t}\nAnd after.", n) for i, (n, t) in enumerate((n, t) for n, ts in TEMPLATES.items() for t in ts)]
-    texts += [(98, None, None), (99, "", None), (100, "license", None), (101, "we read the license of the apache tribe", None)]
+    texts += [(998, None, None), (999, "", None), (1000, "license", None), (1001, "we read the license of the apache tribe", None)]
     found = {r["doc_id"]: r for r in scan_licenses(spark.createDataFrame(texts, "doc_id long, text string, license string")).collect()}
     assert {i: r["license"] for i, r in found.items()} == {i: n for i, _, n in texts if n}
     assert all(r["dice"] == 1.0 and r["first_word"] == 3 for r in found.values())
@@ -145,6 +211,10 @@ NOTICES = [
     ("Licensed under CC BY 3.0.", "CC-BY-3.0"),
     ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
     (TEMPLATES["BSD-3-Clause"][0].replace("the copyright holder", "Example Press"), "BSD-3-Clause"),
+    ("Released under CC0 1.0.", "CC0-1.0"),
+    ("Distributed under the Boost Software License, Version 1.0.", "BSL-1.0"),
+    ("Licensed under the Artistic License 2.0.", "Artistic-2.0"),
+    ("Released under the ISC License.", "ISC"),
     ("This work is licensed under the house rules.", None),
 ]
 

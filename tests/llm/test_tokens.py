@@ -12,7 +12,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from readlens.llm.bpe import encode_documents
+from readlens.llm.bpe import WordBpe, encode_documents, library_letters
+from readlens.llm.byte_tokens import byte_encoding, encode
 from readlens.llm.fingerprints import EQUALITY_LANES, fingerprint, fingerprint_edits, half_replaced, likeness
 from readlens.llm.packing import Capacity, best_fit, pack_documents
 from readlens.llm.queries import vocabulary
@@ -49,6 +50,23 @@ def test_codes_equal_the_library(spark, rows):
         assert tuple(found[i]) == want
 
 
+def test_every_letter_is_split_as_in_the_library():
+    letters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    texts = ["".join(f"a{c}1{c}{c}. " for c in letters[i : i + 100]) for i in range(0, len(letters), 100)]
+    library_ids("word_bpe_49k.json", "")
+    want = library_ids.known["word_bpe_49k.json"].encode_batch(texts, add_special_tokens=False)
+    found = WordBpe(vocabulary("word_bpe_49k.json"), library_letters()).encode(texts)
+    assert all(np.frombuffer(ids, "<u4").tolist() == w.ids for ids, w in zip(found, want, strict=True))
+
+
+@pytest.mark.parametrize("space", [" ", "\n", " \u3000"])
+@pytest.mark.parametrize("following", ["", "word", " <|endoftext|> x", "."])
+def test_long_white_space_has_the_ids_of_the_library(space, following):
+    encoding = byte_encoding(vocabulary("byte_bpe_50k.json"))
+    text = "before" + space * 1_100_000 + following + space * 3
+    assert (encode(encoding, text) == library_ids("byte_bpe_50k.json", text)).all()
+
+
 def test_packing_is_complete_and_tight(spark, rows):
     packed = pack_documents(spark.createDataFrame(rows, SCHEMA), vocabulary("byte_bpe_50k.json"), END).collect()
     pieces, sequences = defaultdict(list), defaultdict(list)
@@ -114,6 +132,11 @@ def test_likeness_follows_shared_text():
     assert likeness(fingerprint(text), fingerprint(other)) < 0.2
 
 
+def test_likeness_of_lines_repeated_very_often():
+    often, more, most = (fingerprint("the same line again\n" * n) for n in (20_000, 30_000, 70_000))
+    assert likeness(often, more) > 0.99 and likeness(more, most) > 0.99
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert encode_documents(none, vocabulary("word_bpe_49k.json")).count() == 0
