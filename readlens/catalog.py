@@ -88,6 +88,7 @@ JOBS: dict[str, Job] = {
     "streaming_kpi_summary": streaming.streaming_kpi_summary,
     "streaming_reject_monitor": streaming.streaming_reject_monitor,
     "streaming_daily_opens": streaming.streaming_daily_opens,
+    "streaming_inactivity_alerts": streaming.streaming_inactivity_alerts,
     "streaming_upload_ingest": streaming.streaming_upload_ingest,
     "reader_lapse_prediction": learning.reader_lapse_prediction,
     "report_recommendations": learning.report_recommendations,
