@@ -83,18 +83,17 @@ def fit(texts: list[np.ndarray], grades: np.ndarray) -> Severity:
     top = int(grades.max(initial=0))
     if not top or not (grades == 0).any():
         return Severity({}, np.full(1, 30.0))
-    sizes = np.array([len(t) for t in texts])
-    row, column = np.repeat(np.arange(len(texts)), sizes), np.concatenate(texts).astype(np.int64)
     # Only features more frequent in graded than in clean texts, beyond chance, can carry weight.
     graded = grades > 0
-    bad = np.bincount(column[graded[row]], minlength=FEATURES)
-    good = np.bincount(column[~graded[row]], minlength=FEATURES)
+    bad, good = np.zeros(FEATURES), np.zeros(FEATURES)
+    for features, grade in zip(texts, graded, strict=True):
+        (bad if grade else good)[features] += 1
     share_bad, share_good = bad / graded.sum(), good / (~graded).sum()
     error = np.sqrt(share_bad / graded.sum() + share_good / (~graded).sum()) + 1e-12
     tells = (bad + good >= LEAST_TEXTS) & ((share_bad - share_good) / error > 1.5)
     names = np.flatnonzero(tells)
-    used = tells[column]
-    row, column = row[used], np.searchsorted(names, column[used])
+    telling = [np.searchsorted(names, features[tells[features]]) for features in texts]
+    row, column = np.repeat(np.arange(len(texts)), [len(t) for t in telling]), np.concatenate(telling)
     widest = np.bincount(row, minlength=1).max(initial=1)
     weights, ahead = np.zeros(len(names)), np.zeros(len(names))
     thresholds = np.linspace(1, 2, top)
