@@ -21,6 +21,8 @@ from readlens.functions import (
     ws_trim,
 )
 from readlens.functions.dates import date_class
+from readlens.operators.cleaning import tag_rows
+from readlens.streaming.landing import LANDING_SCHEMA
 
 
 def test_click_rate_matches_python_round(spark):
@@ -130,3 +132,8 @@ def test_filename_account_and_report_name(spark):
 def test_dates_before_a_line_break_are_no_dates(spark):
     texts = spark.createDataFrame([("2024-01-05",), ("2024-01-05\n",), ("01/05/2024 10:00\n",)], "d string")
     assert [r[0] for r in texts.select(date_class("d")).collect()] == ["iso", "unparseable", "unparseable"]
+
+
+def test_a_filter_on_the_drop_reason_does_not_parse_dates_again(spark):
+    kept = tag_rows(spark.createDataFrame([(None,) * 12], LANDING_SCHEMA)).where("drop_reason IS NULL")
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 2

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from readlens.sources.headers import check_headers
+from readlens.sources.headers import check_headers, ok_exports
 
 CANON = ["Contact Name", "Contact Email", "EventSource", "EventAction", "EventDate", "Report Title", "Authors", "Leaf product"]
 
@@ -52,3 +52,9 @@ def test_blank_workbook_cells_in_a_header(spark):
     assert got["e1"]["status"] == "ok" and got["e1"]["renamed"] == ["name"]
     assert got["e2"]["status"] == "missing" and len(got["e2"]["missing"]) == 6
     assert got["e3"]["status"] == "missing" and got["e3"]["missing"] == CANON
+
+
+def test_a_filter_on_the_status_does_not_repeat_the_binding(spark):
+    files = spark.createDataFrame([("e", CANON)], "export_id string, header array<string>")
+    plan = ok_exports(files)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("trim(") == 1
