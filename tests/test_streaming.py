@@ -15,7 +15,7 @@ from readlens.plans.storage import run_dir
 from readlens.sources import tables
 from readlens.sources.headers import ok_exports
 from readlens.streaming.alerts import InactivityAlerts
-from readlens.streaming.incremental import IncrementalTables
+from readlens.streaming.incremental import BUCKETS, IncrementalTables
 
 
 def same(a, b):
@@ -76,6 +76,28 @@ def test_rerunning_a_batch_leaves_the_same_tables(spark, sf0001):
     assert first[2] == again[2] == jobs.cleaned(spark, sf0001).count()
 
 
+def test_folders_of_the_cleaned_table_stay_few(spark):
+    # Made-up opens of 40 exports in each of three months.
+    rows = spark.range(120).selectExpr(
+        "'export ' || id % 40 AS export_id", "id AS row_no", "'Reader' AS contact_name", "'r@bank.example' AS contact_email",
+        "'email' AS event_source", "'initial_open' AS event_action", "'2024-0' || (1 + id div 40) || '-05' AS event_date",
+        "'A report' AS report_title", "'A' AS authors", "'P' AS leaf_product", "'C' AS account_name",
+        "CAST('2024-05-01' AS timestamp_ntz) AS loaded_at",
+    )
+    exports = rows.select("export_id").distinct()
+
+    def folders(derive: tuple[str, ...]) -> int:
+        state = IncrementalTables(spark, run_dir(spark, "folders_test"), exports, derive)
+        state.merge_batch(rows, 0)
+        state.merge_batch(rows, 1)
+        assert state.clean_events().count() == 120
+        file = F.col("_metadata.file_path")
+        return spark.read.parquet(state.path("clean")).select(F.regexp_extract(file, "^(.*)/", 1)).distinct().count()
+
+    assert folders(()) == 40
+    assert folders(("kpi",)) <= 3 * BUCKETS
+
+
 def test_inactivity_alerts_do_not_depend_on_batches_and_restarts(spark):
     files = spark.createDataFrame([("x",)], "export_id string")
     # Made-up opens: reader, day of the open, day on which it landed (from 1 January 2024).
