@@ -148,3 +148,13 @@ def test_report_tables_read_back_as_written(spark, tmp_path, fmt):
     counts = {r["table_name"]: r["n_rows"] for r in write_report_tables(again, folder, fmt).collect()}
     assert counts == {"kpi_summary": 1, "top_products": 0}
     assert rows("top_products", products) == sorted(map(str, products.where(~first).collect()))
+
+
+def test_new_report_tables_are_not_searched_for_exports_to_empty(spark, tmp_path, monkeypatch):
+    searched = []
+    monkeypatch.setattr("readlens.plans.report.empty_exports", lambda *args: searched.append(args))
+    kpis = spark.createDataFrame([("a", 1)], "export_id string, total_opens long")
+    write_report_tables({"kpi_summary": kpis}, str(tmp_path))
+    assert not searched
+    write_report_tables({"kpi_summary": kpis}, str(tmp_path))
+    assert len(searched) == 1
