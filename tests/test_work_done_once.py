@@ -21,6 +21,10 @@ def test_quality_notes_read_the_rows_once(spark, sf0001, capsys):
     assert scans(JOBS["quality_notes"](spark, sf0001), capsys) == 1
 
 
+def test_classified_rows_read_the_rows_twice(spark, sf0001, capsys):
+    assert scans(jobs.classified(spark, sf0001), capsys) == 2
+
+
 def test_counts_of_removed_rows_equal_the_marked_rows(spark, sf0001):
     tagged = tag_rows(jobs.landed(spark, sf0001))
     marked = mark_duplicates(tagged).where("drop_reason IS NOT NULL").groupBy("export_id", "drop_reason").count()
