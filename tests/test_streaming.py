@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from itertools import pairwise
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -76,6 +77,27 @@ def test_rerunning_a_batch_leaves_the_same_tables(spark, sf0001):
     assert first[2] == again[2] == jobs.cleaned(spark, sf0001).count()
 
 
+@pytest.mark.parametrize("table", ["rejects"])
+def test_later_batches_leave_earlier_events_as_written(spark, table):
+    # Made-up opens of one export: the second batch holds the row that the first one's row repeats.
+    def opened(row_no: int, name: str):
+        return spark.range(1).selectExpr(
+            "'x' AS export_id", f"{row_no}L AS row_no", f"'{name}' AS contact_name", "'r@bank.example' AS contact_email",
+            "'email' AS event_source", "'initial_open' AS event_action", "'2024-01-05' AS event_date", "'A report' AS report_title",
+            "'A' AS authors", "'P' AS leaf_product", "'C' AS account_name", "CAST('2024-05-01' AS timestamp_ntz) AS loaded_at",
+        )
+
+    state = IncrementalTables(spark, run_dir(spark, "batches_test"), opened(1, "First").select("export_id"), (table,))
+    state.merge_batch(opened(2, "Second"), 0)
+    written = set(spark.read.parquet(state.path("clean")).inputFiles())
+    state.merge_batch(opened(1, "First"), 1)
+    assert written < set(spark.read.parquet(state.path("clean")).inputFiles())
+    assert [r["contact_name"] for r in state.clean_events().collect()] == ["First"]
+    found = {"monthly": state.monthly_kpis, "kpi": state.kpi_summary, "rejects": state.reject_monitor}[table]().collect()
+    counted = {"monthly": "opens", "kpi": "total_opens", "rejects": "n"}[table]
+    assert [r[counted] for r in found] == [1]
+
+
 def test_folders_of_the_cleaned_table_stay_few(spark):
     # Made-up opens of 40 exports in each of three months.
     rows = spark.range(120).selectExpr(
