@@ -77,7 +77,7 @@ def test_rerunning_a_batch_leaves_the_same_tables(spark, sf0001):
     assert first[2] == again[2] == jobs.cleaned(spark, sf0001).count()
 
 
-@pytest.mark.parametrize("table", ["monthly", "rejects"])
+@pytest.mark.parametrize("table", ["monthly", "kpi", "rejects"])
 def test_later_batches_leave_earlier_events_as_written(spark, table):
     # Made-up opens of one export: the second batch holds the row that the first one's row repeats.
     def opened(row_no: int, name: str):
