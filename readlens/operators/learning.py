@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from readlens.config import DEFAULT, CleanConfig
 from readlens.operators.metrics import is_click, is_open
 from readlens.operators.rankings import rank_large_groups
-from readlens.plans.storage import ensure_checkpoint_dir
+from readlens.plans.storage import ensure_checkpoint_dir, stored
 
 LAPSE_FEATURES = (
     "opens_m0",
@@ -165,11 +165,8 @@ def report_recommendations(clean: DataFrame, k: int = 5, cfg: CleanConfig = DEFA
     since at least k of these are new to them; so the work grows with what was read, not
     with readers times titles.
     """
-    read = (
-        clean.where(is_open(cfg))
-        .select("export_id", F.lower("contact_email").alias("contact_email"), "report_title")
-        .distinct()
-    )
+    opened = clean.where(is_open(cfg)).select("export_id", F.lower("contact_email").alias("contact_email"), "report_title")
+    read = stored(opened.distinct(), "titles_read")
     reader = ["export_id", "contact_email"]
     readers = read.groupBy(*reader).agg(F.count(F.lit(1)).alias("n_read"))
     met = first_ranks(readers, F.col("n_read"), k).join(title_ranking(read, k), ["export_id", "rank"])

@@ -29,3 +29,7 @@ def test_counts_of_removed_rows_equal_the_marked_rows(spark, sf0001):
     tagged = tag_rows(jobs.landed(spark, sf0001))
     marked = mark_duplicates(tagged).where("drop_reason IS NOT NULL").groupBy("export_id", "drop_reason").count()
     assert sorted(map(tuple, drop_counts(tagged).collect())) == sorted(map(tuple, marked.collect()))
+
+
+def test_recommendations_start_from_the_titles_read(spark, sf0001):
+    assert not [f for f in JOBS["report_recommendations"](spark, sf0001).inputFiles() if "read_events" in f]
