@@ -33,3 +33,10 @@ def test_counts_of_removed_rows_equal_the_marked_rows(spark, sf0001):
 
 def test_recommendations_start_from_the_titles_read(spark, sf0001):
     assert not [f for f in JOBS["report_recommendations"](spark, sf0001).inputFiles() if "read_events" in f]
+
+
+def test_summaries_of_few_readers_are_small(spark):
+    # Made-up opens: three readers of one export.
+    opens = spark.range(30).selectExpr("'x' AS export_id", "'initial_open' AS event_action", "'Reader ' || id % 3 AS contact_name")
+    assert reader_sketches(opens, ["export_id"]).select(F.length("readers")).first()[0] < 1000
+    assert approx_readers(opens, ["export_id"]).first()["readers_est"] == 3
