@@ -31,6 +31,17 @@ def test_counts_of_removed_rows_equal_the_marked_rows(spark, sf0001):
     assert sorted(map(tuple, drop_counts(tagged).collect())) == sorted(map(tuple, marked.collect()))
 
 
+def test_report_names_need_no_folder_for_each_export(spark, sf0001, tmp_path, monkeypatch):
+    served = JOBS["web_report_runs"](spark, sf0001).where("status = 'ok'").groupBy("report_name").agg(
+        F.count_distinct("export_id").alias("n"), F.count_distinct("run_id").alias("runs")
+    )
+    want = {tuple(r) for r in served.where("n >= 2").collect()}
+    monkeypatch.setattr(storage, "shared_dir", lambda spark: str(tmp_path))
+    found = JOBS["report_name_collisions"](spark, sf0001).collect()
+    assert {(r["report_name"], r["n_exports"], r["n_runs"]) for r in found} == want
+    assert list(tmp_path.rglob("*.parquet")) and not list(tmp_path.rglob("export_id=*"))
+
+
 def test_recommendations_start_from_the_titles_read(spark, sf0001):
     assert not [f for f in JOBS["report_recommendations"](spark, sf0001).inputFiles() if "read_events" in f]
 
