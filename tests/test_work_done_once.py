@@ -42,6 +42,12 @@ def test_report_names_need_no_folder_for_each_export(spark, sf0001, tmp_path, mo
     assert list(tmp_path.rglob("*.parquet")) and not list(tmp_path.rglob("export_id=*"))
 
 
+def test_report_tables_start_from_rows_in_one_folder(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "shared_dir", lambda spark: str(tmp_path))
+    JOBS["web_report_runs"](spark, sf0001)
+    assert list(tmp_path.rglob("classified_rows/*")) and not list(tmp_path.rglob("export_id=*"))
+
+
 def test_recommendations_start_from_the_titles_read(spark, sf0001):
     assert not [f for f in JOBS["report_recommendations"](spark, sf0001).inputFiles() if "read_events" in f]
 
