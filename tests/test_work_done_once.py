@@ -48,6 +48,13 @@ def test_report_tables_start_from_rows_in_one_folder(spark, sf0001, tmp_path, mo
     assert list(tmp_path.rglob("classified_rows/*")) and not list(tmp_path.rglob("export_id=*"))
 
 
+def test_raw_rows_of_a_bundle_stay_in_one_folder(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "shared_dir", lambda spark: str(tmp_path))
+    JOBS["account_report_bundle_raw"](spark, sf0001)
+    folders = {f.parent.name for f in tmp_path.rglob("export_id=*")}
+    assert "kpi_summary_raw" in folders and "raw_events" not in folders
+
+
 def test_recommendations_start_from_the_titles_read(spark, sf0001):
     assert not [f for f in JOBS["report_recommendations"](spark, sf0001).inputFiles() if "read_events" in f]
 
