@@ -89,7 +89,9 @@ def test_later_batches_leave_earlier_events_as_written(spark, table):
 
     state = IncrementalTables(spark, run_dir(spark, "batches_test"), opened(1, "First").select("export_id"), (table,))
     state.merge_batch(opened(2, "Second"), 0)
-    written = set(spark.read.parquet(state.path("clean")).inputFiles())
+    landed = spark.read.parquet(state.path("clean"))
+    assert not {"authors", "leaf_product", "account_name"} & set(landed.columns)  # no figure is made from these
+    written = set(landed.inputFiles())
     state.merge_batch(opened(1, "First"), 1)
     assert written < set(spark.read.parquet(state.path("clean")).inputFiles())
     assert [r["contact_name"] for r in state.clean_events().collect()] == ["First"]
