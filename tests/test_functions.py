@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from readlens.config import WHITESPACE
 from readlens.functions import (
     click_rate,
     filename_account,
@@ -80,6 +81,13 @@ def test_date_class(spark):
     assert [r[0] for r in df.select(date_class("s")).collect()] == ["iso", "month_first", "unparseable", "null"]
 
 
+def test_trim_equals_python_strip(spark):
+    ends = ["", *WHITESPACE, " \t", "\u3000 ", "x", "~", "\x7f", "é", "杨", "\u200b"]
+    cells = [a + middle + b for a in ends for middle in ("", "a b", "杨\u2003丽") for b in ends]
+    got = spark.createDataFrame([(c,) for c in cells], "s string").select("s", ws_trim("s").alias("t")).collect()
+    assert [r["t"] for r in got] == [r["s"].strip() for r in got]
+
+
 def test_trim_and_scrub(spark):
     values = ["\tAnn ", "  none ", "NONE", " NA ", "nan", "　x ", "None"]
     df = spark.createDataFrame([(v,) for v in values], "s string")

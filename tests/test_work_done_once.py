@@ -21,6 +21,13 @@ def test_quality_notes_read_the_rows_once(spark, sf0001, capsys):
     assert scans(JOBS["quality_notes"](spark, sf0001), capsys) == 1
 
 
+def test_events_are_cleaned_without_the_cells_that_nobody_wants(spark, sf0001, capsys):
+    capsys.readouterr()
+    jobs.cleaned(spark, sf0001).groupBy("export_id").agg(F.count_distinct("contact_name")).explain()
+    (scan,) = [line for line in capsys.readouterr().out.splitlines() if "FileScan" in line and "read_events" in line]
+    assert "report_title" in scan and not [c for c in ("authors", "leaf_product", "account_name") if c in scan]
+
+
 def test_classified_rows_read_the_rows_twice(spark, sf0001, capsys):
     assert scans(jobs.classified(spark, sf0001), capsys) == 2
 
