@@ -19,7 +19,8 @@ Pairs within a bucket are never all compared:
 4. What stars can miss is completed: documents still outside the largest group of a bucket
    are compared with those of other groups that share one of their rarest runs. Two sets that are
    similar enough always do, while pages that only share a template don't, since the
-   template's runs are the common ones. Bitmaps of the sets rule most of these pairs out.
+   template's runs are the common ones. Bitmaps of the sets and the places of the shared runs
+   rule most of these pairs out, copies edited a little too much included.
 
 The number of steps is the same for every table. After a step, groups stand for their
 documents, so joining groups again handles few rows.
@@ -126,10 +127,10 @@ def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def bitmap(hashes: np.ndarray) -> np.ndarray:
-    """A bitmap with the bit of every hash set."""
-    bits = np.zeros(64 * BITMAP_WORDS, bool)
-    bits[hashes.view(np.uint64) % np.uint64(len(bits))] = True
-    return np.packbits(bits).view(np.int64)
+    """A bitmap in which every hash flips its bit, so that hashes in both of two sets cancel out."""
+    size = 64 * BITMAP_WORDS
+    flips = np.bincount((hashes.view(np.uint64) % np.uint64(size)).astype(np.int64), minlength=size)
+    return np.packbits(flips % 2 == 1).view(np.int64)
 
 
 def list_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,6 +202,7 @@ def rarest_runs(sets: DataFrame) -> DataFrame:
     """Each document once for each of its rarest runs (``run``), so many that similar sets share one.
 
     Runs are ranked by how many sets hold a run of their slot, which orders them alike everywhere.
+    ``place`` counts the document's rarer runs, and ``rarer`` is the last of these.
     """
     slot = F.explode(F.transform("shingles", lambda run: F.pmod(run, F.lit(SLOTS)))).alias("slot")
     counted = sets.select(slot).groupBy("slot").count().toArrow()
@@ -210,19 +212,26 @@ def rarest_runs(sets: DataFrame) -> DataFrame:
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
+            found = [np.empty(0, np.int64)]
             for shingles in batch.column(1):
                 runs = shingles.values.to_numpy()
                 least_shared = -(-len(runs) * SIMILAR_PERCENT // 100)
                 found.append(runs[np.lexsort((runs, ranks.value[runs % SLOTS]))[: len(runs) - least_shared + 1]])
-            yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "runs"])
+            sizes = [len(runs) for runs in found[1:]]
+            run = np.concatenate(found)
+            place = np.concatenate([np.empty(0, np.int64), *map(np.arange, sizes)])
+            columns = [np.repeat(batch.column(0).to_numpy(), sizes), run, place, pa.array(np.roll(run, 1), mask=place == 0)]
+            yield pa.record_batch(columns, ["doc_id", "run", "place", "rarer"])
 
-    listed = sets.select("doc_id", "shingles").mapInArrow(rarest, "doc_id long, runs array<long>")
-    return listed.select("doc_id", F.explode("runs").alias("run"))
+    return sets.select("doc_id", "shingles").mapInArrow(rarest, "doc_id long, run long, place long, rarer long")
 
 
 def completion(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """The comparisons that stars left out: across groups, where the rarest runs meet."""
+    """The comparisons that stars left out: across groups, where the rarest runs meet.
+
+    Two sets meet at the rarest run that they share, and seldom again: not where the run before is
+    shared too, nor where more runs are rarer than similar sets may differ in.
+    """
     outside = F.max(F.col("component") != F.col("largest")).alias("outside")
     left = stored(members.groupBy("doc_id", "n_shingles", "component").agg(outside), "unsettled")
     open_sets = stored(sets.join(if_few(left.select("doc_id")), "doc_id", "left_semi"), "unsettled-sets")
@@ -230,14 +239,17 @@ def completion(members: DataFrame, sets: DataFrame) -> DataFrame:
     bitmaps = open_sets.select("doc_id", *[F.col("bitmap")[i].alias(b) for i, b in enumerate(bits)])
     placed = stored(rarest_runs(open_sets).join(left.join(bitmaps, "doc_id"), "doc_id"), "rarest-runs")
     a, b = placed.where("outside").alias("a"), placed.alias("b")
-    # Every bit that only one of two bitmaps has stands for a run that only one of the sets has.
-    apart = sum(F.bit_count(F.col(f"a.{b}").bitwiseXOR(F.col(f"b.{b}"))) for b in bits)
+    # Every bit that only one of two bitmaps has stands for a run that only one of the sets has,
+    # and so does every run that is rarer than the rarest shared one.
+    differing = sum(F.bit_count(F.col(f"a.{b}").bitwiseXOR(F.col(f"b.{b}"))) for b in bits)
+    apart = F.greatest(differing, F.col("a.place") + F.col("b.place"))
+    first = F.coalesce(F.col("a.rarer") != F.col("b.rarer"), F.lit(True))
     both = F.col("a.n_shingles") + F.col("b.n_shingles")
     may = (both - apart) * 100 >= (both + apart) * SIMILAR_PERCENT
     across = F.col("a.component") != F.col("b.component")
     once = ~F.col("b.outside") | (F.col("a.doc_id") > F.col("b.doc_id"))
-    pairs = a.join(b, (F.col("a.run") == F.col("b.run")) & across & once & may)
-    return pairs.select(F.col("a.doc_id").alias("src"), F.col("b.doc_id").alias("dst")).distinct()
+    pairs = a.join(b, (F.col("a.run") == F.col("b.run")) & across & once & first & may)
+    return pairs.select(F.col("a.doc_id").alias("src"), F.col("b.doc_id").alias("dst"))
 
 
 def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -279,7 +291,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = stored(texts.join(if_few(candidates), "doc_id", "left_semi").mapInArrow(list_sets, from_arrow_schema(SETS)), "shingles")
     groups = merged(candidates.withColumn("component", F.col("doc_id")), similar(stars(crowded), sets))
     groups = merged(groups, similar(stored(more_stars(with_groups(crowded, groups)), "pairs"), sets))
-    groups = merged(groups, similar(stored(completion(with_groups(crowded, groups), sets), "pairs"), sets))
+    groups = merged(groups, similar(stored(completion(with_groups(crowded, groups), sets).distinct(), "pairs"), sets))
     of_set = same_set.join(groups.withColumnRenamed("doc_id", "first_id"), "first_id", "left").select(
         "set_id", F.coalesce("component", "first_id").alias("component")
     )

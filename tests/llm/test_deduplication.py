@@ -8,9 +8,11 @@ import re
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from readlens.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from readlens.llm.near_dedup import drop_near_duplicates, near_duplicates
+from readlens.llm.near_dedup import SETS, completion, drop_near_duplicates, list_sets, near_duplicates
 
 SCHEMA = "doc_id long, text string, kept string, recipe int"  # two columns clash with names the operators use
 
@@ -113,6 +115,25 @@ def test_pages_on_one_template(spark):
     assert {r["doc_id"]: r["component_id"] for r in found} == {i: i % 300 for i in range(340)}
 
 
+def test_copies_edited_too_much_are_hardly_compared(spark):
+    """Any two of these copies share most of their runs, and only the last two enough of them."""
+    rng = random.Random(5)
+    words = made_up_text(rng, 450)
+    texts = []
+    for _ in range(60):
+        edited = list(words)
+        for at in rng.sample(range(0, 450, 5), 10):
+            edited[at] = made_up_text(rng, 1)[0] + "-edited"
+        texts.append(edited)
+    texts.append([*texts[-1][:-1], "changed"])
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    sets = docs.mapInArrow(list_sets, from_arrow_schema(SETS))
+    members = sets.select("doc_id", F.size("shingles").alias("n_shingles"), F.col("doc_id").alias("component"), F.lit(-1).alias("largest"))
+    compared = [tuple(r) for r in completion(members, sets).collect()]
+    assert (60, 59) in compared
+    assert len(compared) < 10 * len(texts)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert exact_duplicates(none).count() == 0
