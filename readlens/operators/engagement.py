@@ -175,11 +175,6 @@ def titles_opened(clean: DataFrame, portal: DataFrame, cfg: CleanConfig = DEFAUL
     return both.where(F.col("contact_email").isNotNull() & F.col("report_title").isNotNull())
 
 
-def titles_read(clean: DataFrame, portal: DataFrame, cfg: CleanConfig = DEFAULT) -> DataFrame:
-    """One row per reader and title opened."""
-    return titles_opened(clean, portal, cfg).drop("opened_at").distinct()
-
-
 def reading_paths(opened: DataFrame, share: float = 0.01, least: int = 10) -> DataFrame:
     """The orders in which many readers first open titles: ``path, readers, next_share``.
 
@@ -264,25 +259,29 @@ def scanner_clicks(clean: DataFrame, exports: DataFrame, seconds: int = 60, cfg:
 def related_reports(read: DataFrame, k: int = 5) -> DataFrame:
     """For each title, the ``k`` others that most of its readers also opened.
 
-    ``read`` is :func:`titles_read`. Every two titles of a reader meet once, in one order,
-    and are counted before the shuffle; the counts then serve both titles.
+    ``read`` is :func:`titles_opened`; a title opened again counts once. Readers and titles are numbered,
+    titles in their order, so the many pairs are met, counted and ranked as numbers. Every two titles of a
+    reader meet once, in one order, and the counts then serve both.
     """
-    reader = ["export_id", "contact_email"]
-    other = read.withColumnRenamed("report_title", "related_title")
+    # A reader without an export has no number, and so no pairs.
+    number = F.when(F.col("export_id").isNotNull(), F.monotonically_increasing_id()).alias("reader")
+    per_reader = read.groupBy("export_id", "contact_email").agg(F.collect_set("report_title").alias("titles"))
+    readers = stored(per_reader.select(number, "titles"), "related_reports")
+    opened = readers.select("reader", F.explode("titles").alias("report_title"))
+    counted = opened.groupBy("report_title").agg(F.count(F.lit(1)).alias("_readers")).orderBy("report_title")
+    titles = stored(counted.withColumn("title", F.monotonically_increasing_id()), "related_reports")
+    numbered = opened.join(titles, "report_title").select("reader", "title")
     pairs = (
-        read.join(other, reader)
-        .where(F.col("report_title") < F.col("related_title"))
-        .groupBy("report_title", "related_title")
+        numbered.join(numbered.withColumnRenamed("title", "related"), "reader")
+        .where(F.col("title") < F.col("related"))
+        .groupBy("title", "related")
         .agg(F.count(F.lit(1)).alias("shared_readers"))
     )
-    ways = F.array(
-        F.struct(F.col("report_title"), F.col("related_title")),
-        F.struct(F.col("related_title").alias("report_title"), F.col("report_title").alias("related_title")),
-    )
+    ways = F.array(F.struct("title", "related"), F.struct(F.col("related").alias("title"), F.col("title").alias("related")))
     both = pairs.select(F.inline(ways), "shared_readers")
-    order = Window.partitionBy("report_title").orderBy(F.desc("shared_readers"), F.asc("related_title"))
+    order = Window.partitionBy("title").orderBy(F.desc("shared_readers"), F.asc("related"))
     best = both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    readers = read.groupBy("report_title").agg(F.count(F.lit(1)).alias("_readers"))
-    return best.join(readers, "report_title").select(
+    names = titles.select(F.col("title").alias("related"), F.col("report_title").alias("related_title"))
+    return best.join(titles, "title").join(names, "related").select(
         "report_title", "rank", "related_title", "shared_readers", (F.col("shared_readers") / F.col("_readers")).alias("share")
     )

@@ -66,6 +66,14 @@ def test_recommendations_start_from_the_titles_read(spark, sf0001):
     assert not [f for f in JOBS["report_recommendations"](spark, sf0001).inputFiles() if "read_events" in f]
 
 
+def test_titles_of_related_reports_meet_as_numbers(spark, sf0001, capsys):
+    related = JOBS["related_reports"](spark, sf0001)
+    capsys.readouterr()
+    related.explain()
+    plan = capsys.readouterr().out
+    assert "read_events" not in plan and "WindowGroupLimit [title#" in plan
+
+
 def test_summaries_of_few_readers_are_small(spark):
     # Made-up opens: three readers of one export.
     opens = spark.range(30).selectExpr("'x' AS export_id", "'initial_open' AS event_action", "'Reader ' || id % 3 AS contact_name")
