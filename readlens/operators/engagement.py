@@ -91,23 +91,25 @@ def time_to_click(clean: DataFrame, cfg: CleanConfig = DEFAULT) -> DataFrame:
 
 
 def report_funnel(clean: DataFrame, cfg: CleanConfig = DEFAULT) -> DataFrame:
-    """Openers, clickers and downloaders of each title (clicks and downloads after the first open)."""
-    first = first_open_per_title(clean, cfg)
-    key = ["export_id", "contact_email", "report_title"]
-    after = (
-        clean.where(is_click(cfg) | is_download(cfg))
-        .select(*key, "event_action", "event_ts")
-        .join(first, key)
-        .where(F.col("event_ts") >= F.col("first_open"))
-        .groupBy(*key)
+    """Openers, clickers and downloaders of each title (clicks and downloads after the first open).
+
+    A reader has clicked after the first open if the last click isn't before it, so one pass tells.
+    """
+
+    def at(action: Column) -> Column:
+        return F.when(action, F.col("event_ts"))
+
+    per_reader = (
+        clean.groupBy("export_id", "contact_email", "report_title")
         .agg(
-            F.max(is_click(cfg)).alias("clicked"),
-            F.max(is_download(cfg)).alias("downloaded"),
+            F.min(at(is_open(cfg))).alias("first_open"),
+            F.max(at(is_click(cfg))).alias("last_click"),
+            F.max(at(is_download(cfg))).alias("last_download"),
         )
+        .where(F.col("first_open").isNotNull())
     )
-    per_reader = first.join(after, key, "left")
-    clicked = F.coalesce(F.col("clicked"), F.lit(False))
-    downloaded = clicked & F.coalesce(F.col("downloaded"), F.lit(False))
+    clicked = F.coalesce(F.col("last_click") >= F.col("first_open"), F.lit(False))
+    downloaded = clicked & F.coalesce(F.col("last_download") >= F.col("first_open"), F.lit(False))
     return per_reader.groupBy("export_id", "report_title").agg(
         F.count(F.lit(1)).cast("bigint").alias("openers"),
         count_if(clicked).alias("clickers"),

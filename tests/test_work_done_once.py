@@ -21,6 +21,10 @@ def test_quality_notes_read_the_rows_once(spark, sf0001, capsys):
     assert scans(JOBS["quality_notes"](spark, sf0001), capsys) == 1
 
 
+def test_report_funnel_reads_the_rows_once(spark, sf0001, capsys):
+    assert scans(JOBS["report_funnel"](spark, sf0001), capsys) == 1
+
+
 def test_events_are_cleaned_without_the_cells_that_nobody_wants(spark, sf0001, capsys):
     capsys.readouterr()
     jobs.cleaned(spark, sf0001).groupBy("export_id").agg(F.count_distinct("contact_name")).explain()
